@@ -41,7 +41,11 @@ def decode_message(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Colum
     are ignored, and text values are kept exactly.
     """
     keys = tuple(TICK_KEYS) + tuple(k for k in extra_text_keys if k not in TICK_KEYS)
-    raw = F.from_json(text, _text_schema(keys), {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
+    raw = F.from_json(
+        text,
+        _text_schema(keys),
+        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"},
+    )
     malformed = F.coalesce(
         raw.isNull() | raw[_CORRUPT].isNotNull() | ~text.rlike(r"\}\s*$"),
         F.lit(True),
