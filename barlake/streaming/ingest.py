@@ -5,6 +5,9 @@ landing time, label, routing symbol) appended to the bronze JSON folder,
 partitioned by routing symbol. The checkpoint holds the source position and
 the file sink's log commits each micro-batch once, so any sequence of stops
 and restarts lands every record exactly once. A write error fails the query.
+Records are hashed by routing symbol before the sink, so a micro-batch
+writes one file per routing folder instead of one per topic partition and
+folder; the batch size bounds what the busiest folder's task receives.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +26,7 @@ def start_ingest(
     """Start landing a stream of topic records in bronze."""
     return (
         bronze_io.land(records)
+        .hint("rebalance", "route_symbol")
         .writeStream.format("json")
         .options(**bronze_io.JSON_OPTIONS)
         .partitionBy("route_symbol")

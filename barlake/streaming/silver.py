@@ -4,7 +4,9 @@ Records are deduplicated by streaming ``dropDuplicates`` over all seven
 record values with no watermark: a copy that lands days after the first is
 still recognised, so each record is emitted once and late rows are kept.
 The state holds one entry per distinct record (RocksDB is the state store
-to choose at scale). Malformed payloads stream to a quarantine folder.
+to choose at scale). Rows are hashed by symbol before the sink so each
+micro-batch writes one file per symbol rather than one per task and symbol.
+Malformed payloads stream to a quarantine folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +31,7 @@ def start_silver_stream(
     trig = trigger or {"processingTime": "1 minute"}
     queries = [
         silver_from_payloads(bronze)
+        .hint("rebalance", "symbol")
         .writeStream.format("parquet")
         .partitionBy("symbol")
         .outputMode("append")
