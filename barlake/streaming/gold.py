@@ -14,6 +14,7 @@ depends only on the batch, so replaying a batch after a failure gives the
 same table.
 """
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -102,21 +103,35 @@ def _read_daily_or_empty(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], GOLD_DAILY)
 
 
+# Most distinct dates one micro-batch may touch before the merge stops
+# pruning gold/daily by date and joins instead.
+MERGE_DATE_LIMIT = 5_000
+
+
 def merge_daily(spark: SparkSession, changed: DataFrame, daily_path: str, days: int = 7) -> dict:
     """Merge changed daily rows into gold/daily and refresh the averages they move.
 
-    Returns counts for the batch: ``changed_days`` and ``late_days`` (changed
-    days older than the newest day already published).
+    Only the date partitions a change can affect are read and replaced:
+    the changed dates, the ``days - 1`` dates after each (whose averages
+    move) and the ``days - 1`` dates before those (which the averages read).
+    Returns counts for the batch: ``changed_days`` and ``late_days``
+    (changed days older than the newest day already published).
     """
     changed = changed.select("symbol", "date", "daily_close", "daily_high", "daily_low", "volume")
     current = _read_daily_or_empty(spark, daily_path)
     newest = current.agg(F.max("date").alias("d")).first()["d"]
-    # Dates whose average may move, and the dates those averages read.
-    targets = changed.select(F.explode(F.sequence("date", F.date_add("date", days - 1))).alias("date")).distinct()
-    inputs = targets.select(F.explode(F.sequence(F.date_sub("date", days - 1), "date")).alias("date")).distinct()
-    # One date list per batch: at most a few rows per calendar day touched.
-    targets, inputs = F.broadcast(targets), F.broadcast(inputs)
-    kept = current.join(inputs, "date", "left_semi").drop("avg_price_7day")
+    touched = changed.select("date").distinct()
+    if touched.limit(MERGE_DATE_LIMIT + 1).count() <= MERGE_DATE_LIMIT:
+        dates = sorted(r.date for r in touched.collect())
+        target_dates = sorted({d + dt.timedelta(days=k) for d in dates for k in range(days)})
+        input_dates = sorted({d - dt.timedelta(days=k) for d in target_dates for k in range(days)})
+        kept = current.where(F.col("date").isin(input_dates))
+        targets = spark.createDataFrame([(d,) for d in target_dates], "date date")
+    else:
+        targets = touched.select(F.explode(F.sequence("date", F.date_add("date", days - 1))).alias("date")).distinct()
+        inputs = targets.select(F.explode(F.sequence(F.date_sub("date", days - 1), "date")).alias("date")).distinct()
+        kept = current.join(inputs, "date", "left_semi")
+    kept = kept.drop("avg_price_7day")
     kept = kept.join(
         changed.select("symbol", "date"),
         on=[kept["symbol"].eqNullSafe(changed["symbol"]), kept["date"] == changed["date"]],
