@@ -14,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from barlake.schemas import EXTRA_TEXT_KEYS, PRICE_KEYS, TICK_KEYS
+from barlake.schemas import PRICE_KEYS, TICK_KEYS
 
 UNKNOWN_ROUTE = "UNKNOWN"
 _CORRUPT = "_corrupt_record"
@@ -98,5 +98,3 @@ def encode_tick(
     )
     return F.regexp_replace(body, _QUOTED_PRICE, '"$1":$2').cast("binary")
 
-
-EXTRA_KEYS = EXTRA_TEXT_KEYS

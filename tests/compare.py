@@ -12,7 +12,7 @@ from collections import Counter
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DateType, DoubleType, TimestampType
+from pyspark.sql.types import BinaryType, DateType, TimestampType
 
 TABLES = ("watchlist", "bar_history", "tick_topic", "bronze_ticks", "silver_ticks")
 
