@@ -33,6 +33,12 @@ def _decoded(source: str, text: str, keep: str, extra: tuple[str, ...] = ()) ->
     )
 
 
+def _utc_wall_clock(statement: str, *columns: str) -> str:
+    """Timestamps as UTC wall-clock TIMESTAMP values, the form Spark returns."""
+    replace = ", ".join(f"{c} AT TIME ZONE 'UTC' AS {c}" for c in columns)
+    return f"SELECT * REPLACE ({replace}) FROM ({statement})"
+
+
 # Tick time text to an instant; the same grammar as the Spark parser.
 _LOCAL = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?$"
 _ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:\d{2})$"
@@ -49,7 +55,7 @@ FROM (SELECT DISTINCT symbol, ts_text, open, high, low, close, volume
       FROM ({_decoded('bronze_ticks', 'payload', 'payload')}) WHERE ok)
 """
 
-SILVER_FROM_BRONZE = _SILVER_FROM_BRONZE
+SILVER_FROM_BRONZE = _utc_wall_clock(_SILVER_FROM_BRONZE, "event_timestamp")
 
 BRONZE_REJECTS = f"""
 SELECT payload, ingest_ts, ingest_key, route_symbol
@@ -219,3 +225,16 @@ ORDER BY symbol ASC NULLS FIRST, event_timestamp ASC NULLS FIRST, open ASC NULLS
          low ASC NULLS FIRST, close ASC NULLS FIRST, volume ASC NULLS FIRST
 LIMIT 20
 """
+
+
+# Results with timestamps, given as UTC wall-clock values.
+BRONZE_REJECTS = _utc_wall_clock(BRONZE_REJECTS, "ingest_ts")
+SILVER_WIDE_FROM_BRONZE = _utc_wall_clock(SILVER_WIDE_FROM_BRONZE, "event_timestamp")
+SILVER_OF_WATCHED_FROM_BRONZE = _utc_wall_clock(SILVER_OF_WATCHED_FROM_BRONZE, "event_timestamp")
+SILVER_OF_WATCHED = _utc_wall_clock(SILVER_OF_WATCHED, "event_timestamp")
+LATEST_BAR_PER_SYMBOL = _utc_wall_clock(LATEST_BAR_PER_SYMBOL, "bar_time")
+WATCHLIST_COVERAGE = _utc_wall_clock(WATCHLIST_COVERAGE, "latest_bar_time")
+LATEST_SILVER_TICK = _utc_wall_clock(LATEST_SILVER_TICK, "event_timestamp")
+BRONZE_COUNTS_BY_ROUTE = _utc_wall_clock(BRONZE_COUNTS_BY_ROUTE, "first_ingest_ts", "last_ingest_ts")
+SNAPSHOT_TIME_COLLISIONS = _utc_wall_clock(SNAPSHOT_TIME_COLLISIONS, "event_timestamp")
+SILVER_PREVIEW = _utc_wall_clock(SILVER_PREVIEW, "event_timestamp")
