@@ -69,3 +69,59 @@ def preview(silver: DataFrame, n: int = 20) -> DataFrame:
     every number. Spark plans this as a per-partition top-n and a merge."""
     order = ["symbol", "event_timestamp", "open", "high", "low", "close", "volume"]
     return silver.orderBy(*[F.col(c).asc_nulls_first() for c in order]).limit(n).select(*SILVER_COLUMNS)
+
+
+def bronze_landing_lag(bronze: DataFrame, late_after_seconds: int = 12 * 3600) -> DataFrame:
+    """Per routing symbol, how long messages took to land after their own time.
+
+    Only rows whose payload decodes and whose time text parses count
+    (``timed_rows``). The lag is landing time minus event time in seconds;
+    ``late_rows`` counts lags above ``late_after_seconds`` (half a day by
+    default). Day bars are stamped at their day's start, so their lag
+    includes the trading day itself.
+    """
+    from barlake.functions.times import parse_instant
+
+    decoded = with_decoded(bronze.select("route_symbol", "ingest_ts", "payload"), "payload")
+    timed = decoded.where(~F.col(f"{DECODED}.malformed")).select(
+        "route_symbol",
+        ((F.unix_micros("ingest_ts") - F.unix_micros(parse_instant(F.col(f"{DECODED}.timestamp")))) / F.lit(1_000_000)).alias("lag"),
+    ).where(F.col("lag").isNotNull())
+    return timed.groupBy("route_symbol").agg(
+        F.count(F.lit(1)).alias("timed_rows"),
+        F.count(F.when(F.col("lag") > F.lit(late_after_seconds), F.lit(1))).alias("late_rows"),
+        F.min("lag").alias("min_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+    )
+
+
+def topic_partition_offsets(records: DataFrame) -> DataFrame:
+    """Per topic partition: records, first and last offset, offsets missing
+    between them, and records whose body repeats an earlier body of the same
+    partition (producer retries). Helps choose offset ranges to backfill.
+
+    Bodies are first counted per (partition, body), combining map-side, so a
+    busy partition never meets one reducer with all its records.
+    """
+    per_body = records.groupBy("topic", "partition", "value").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("offset").alias("first"),
+        F.max("offset").alias("last"),
+        F.count_distinct("offset").alias("offsets"),
+    )
+    per_partition = per_body.groupBy("topic", "partition").agg(
+        F.sum("n").alias("records"),
+        F.min("first").alias("first_offset"),
+        F.max("last").alias("last_offset"),
+        F.count(F.lit(1)).alias("bodies"),
+        F.sum("offsets").alias("offsets"),
+    )
+    return per_partition.select(
+        "topic",
+        "partition",
+        F.col("records").cast("long").alias("records"),
+        "first_offset",
+        "last_offset",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("offsets")).cast("long").alias("missing_offsets"),
+        (F.col("records") - F.col("bodies")).cast("long").alias("repeated_values"),
+    )

@@ -238,3 +238,22 @@ LATEST_SILVER_TICK = _utc_wall_clock(LATEST_SILVER_TICK, "event_timestamp")
 BRONZE_COUNTS_BY_ROUTE = _utc_wall_clock(BRONZE_COUNTS_BY_ROUTE, "first_ingest_ts", "last_ingest_ts")
 SNAPSHOT_TIME_COLLISIONS = _utc_wall_clock(SNAPSHOT_TIME_COLLISIONS, "event_timestamp")
 SILVER_PREVIEW = _utc_wall_clock(SILVER_PREVIEW, "event_timestamp")
+
+BRONZE_LANDING_LAG = f"""
+WITH t AS (
+  SELECT route_symbol, (epoch_us(ingest_ts) - epoch_us({_PARSE_TIME})) / 1e6 AS lag
+  FROM ({_decoded('bronze_ticks', 'payload', 'route_symbol, ingest_ts')}) WHERE ok
+)
+SELECT route_symbol, count(*) AS timed_rows, count(*) FILTER (WHERE lag > 43200) AS late_rows,
+       min(lag) AS min_lag_seconds, max(lag) AS max_lag_seconds
+FROM t WHERE lag IS NOT NULL GROUP BY route_symbol
+"""
+
+# A null body counts as one distinct body, as Spark groups it.
+TOPIC_PARTITION_OFFSETS = """
+SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       max("offset") - min("offset") + 1 - count(DISTINCT "offset") AS missing_offsets,
+       count(*) - count(DISTINCT value)
+         - (CASE WHEN count(*) FILTER (WHERE value IS NULL) > 0 THEN 1 ELSE 0 END) AS repeated_values
+FROM tick_topic GROUP BY topic, "partition"
+"""

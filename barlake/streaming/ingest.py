@@ -5,14 +5,15 @@ landing time, label, routing symbol) appended to the bronze JSON folder,
 partitioned by routing symbol. The checkpoint holds the source position and
 the file sink's log commits each micro-batch once, so any sequence of stops
 and restarts lands every record exactly once. A write error fails the query.
-Records are hashed by routing symbol before the sink, so a micro-batch
-writes one file per routing folder instead of one per topic partition and
-folder; the batch size bounds what the busiest folder's task receives.
+Records are hashed by routing symbol (with a small salt, so a busy folder
+is shared by a few tasks) before the sink, so a micro-batch writes a few
+files per routing folder instead of one per topic partition and folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barlake.operators.layout import spread_by_key
 from barlake.session import work_dir
 from barlake.sources import bronze as bronze_io
 from barlake.sources.tables import read_table, stream_table
@@ -25,8 +26,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start landing a stream of topic records in bronze."""
     return (
-        bronze_io.land(records)
-        .hint("rebalance", "route_symbol")
+        spread_by_key(bronze_io.land(records), "route_symbol")
         .writeStream.format("json")
         .options(**bronze_io.JSON_OPTIONS)
         .partitionBy("route_symbol")

@@ -4,14 +4,16 @@ Records are deduplicated by streaming ``dropDuplicates`` over all seven
 record values with no watermark: a copy that lands days after the first is
 still recognised, so each record is emitted once and late rows are kept.
 The state holds one entry per distinct record (RocksDB is the state store
-to choose at scale). Rows are hashed by symbol before the sink so each
-micro-batch writes one file per symbol rather than one per task and symbol.
+to choose at scale). Rows are hashed by symbol (with a small salt, so
+a busy symbol is shared by a few tasks) before the sink, so a micro-batch
+writes a few files per symbol rather than one per task and symbol.
 Malformed payloads stream to a quarantine folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barlake.operators.layout import spread_by_key
 from barlake.operators.records import malformed_rows, silver_from_payloads
 from barlake.session import work_dir
 from barlake.sources import bronze as bronze_io
@@ -30,8 +32,7 @@ def start_silver_stream(
     """Start appending deduplicated silver rows (and quarantined payloads)."""
     trig = trigger or {"processingTime": "1 minute"}
     queries = [
-        silver_from_payloads(bronze)
-        .hint("rebalance", "symbol")
+        spread_by_key(silver_from_payloads(bronze), "symbol")
         .writeStream.format("parquet")
         .partitionBy("symbol")
         .outputMode("append")
