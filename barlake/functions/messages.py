@@ -32,26 +32,28 @@ def _to_double(text: Column) -> Column:
     return F.regexp_replace(text, _QUOTED_NON_FINITE, "$1").try_cast("double")
 
 
-def decode_message(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Column:
-    """Decode message text into a struct of typed tick fields plus ``malformed``.
+def message_keys(extra_text_keys: tuple[str, ...] = ()) -> tuple[str, ...]:
+    return tuple(TICK_KEYS) + tuple(k for k in extra_text_keys if k not in TICK_KEYS)
 
-    ``malformed`` is true when the text is null, empty, not valid JSON, not
-    an object, or has anything but blanks after the object. Then every value
-    field is null. Otherwise missing keys and JSON nulls are null, other keys
-    are ignored, and text values are kept exactly.
-    """
-    keys = tuple(TICK_KEYS) + tuple(k for k in extra_text_keys if k not in TICK_KEYS)
-    raw = F.from_json(
+
+def parse_message_text(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Column:
+    """Message text parsed with every key as text, plus Spark's corrupt-record
+    column; strict JSON except that a bare NaN is a number."""
+    return F.from_json(
         text,
-        _text_schema(keys),
+        _text_schema(message_keys(extra_text_keys)),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"},
     )
+
+
+def decoded_from_parsed(raw: Column, text: Column, extra_text_keys: tuple[str, ...] = ()) -> Column:
+    """Typed tick fields plus ``malformed`` from :func:`parse_message_text`'s result."""
     malformed = F.coalesce(
         raw.isNull() | raw[_CORRUPT].isNotNull() | ~text.rlike(r"\}\s*$"),
         F.lit(True),
     )
     fields = []
-    for k in keys:
+    for k in message_keys(extra_text_keys):
         v = raw[k]
         if k in PRICE_KEYS:
             v = _to_double(v)
@@ -61,6 +63,17 @@ def decode_message(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Colum
     return F.struct(*fields, malformed.alias("malformed"))
 
 
+def decode_message(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Column:
+    """Decode message text into a struct of typed tick fields plus ``malformed``.
+
+    ``malformed`` is true when the text is null, empty, not valid JSON, not
+    an object, or has anything but blanks after the object. Then every value
+    field is null. Otherwise missing keys and JSON nulls are null, other keys
+    are ignored, and text values are kept exactly.
+    """
+    return decoded_from_parsed(parse_message_text(text, extra_text_keys), text, extra_text_keys)
+
+
 def route_symbol(decoded: Column) -> Column:
     """Routing folder of a message: its symbol when the message is a JSON
     object whose symbol is non-empty text, else ``UNKNOWN``."""

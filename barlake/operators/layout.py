@@ -18,3 +18,17 @@ def spread_by_key(df: DataFrame, key: str, spread: int = STREAM_KEY_SPREAD) -> D
     """Hash-partition on ``key`` and a salt derived from every column."""
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
     return df.repartition(F.col(key), salt)
+
+
+def fan_out(df: DataFrame) -> DataFrame:
+    """Spread a batch input over the session's parallelism before costly
+    per-row work (JSON decoding) when it arrives in fewer partitions, as a
+    large single-row-group file does. Inputs already split at least that
+    finely, and streams, are returned unchanged, so large jobs pay nothing.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -82,8 +82,8 @@ def bronze_landing_lag(bronze: DataFrame, late_after_seconds: int = 12 * 3600) -
     """
     from barlake.functions.times import parse_instant
 
-    decoded = with_decoded(bronze.select("route_symbol", "ingest_ts", "payload"), "payload")
-    timed = decoded.where(~F.col(f"{DECODED}.malformed")).select(
+    decoded = with_decoded(bronze.select("route_symbol", "ingest_ts", "payload"), "payload", malformed=False)
+    timed = decoded.select(
         "route_symbol",
         ((F.unix_micros("ingest_ts") - F.unix_micros(parse_instant(F.col(f"{DECODED}.timestamp")))) / F.lit(1_000_000)).alias("lag"),
     ).where(F.col("lag").isNotNull())
