@@ -150,14 +150,30 @@ def merge_daily(spark: SparkSession, changed: DataFrame, daily_path: str, days:
 
 
 def start_daily_stream(
-    silver: DataFrame, daily_path: str, checkpoint: str, trigger: dict | None = None
+    silver: DataFrame,
+    daily_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    metrics_path: str | None = None,
 ) -> StreamingQuery:
-    """Keep gold/daily current from a silver stream, late rows included."""
+    """Keep gold/daily current from a silver stream, late rows included.
+
+    With ``metrics_path``, each micro-batch also records how many days it
+    changed and how many of those were older than the newest day already
+    published (days reopened by late rows), one folder per batch so a
+    replayed batch replaces its own record.
+    """
     spark = silver.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         stats = merge_daily(spark, batch, daily_path)
         log.info("gold daily batch %s: %s", batch_id, stats)
+        if metrics_path is not None:
+            record = spark.createDataFrame(
+                [(batch_id, stats["changed_days"], stats["late_days"])],
+                "batch_id long, changed_days long, late_days long",
+            )
+            record.write.mode("overwrite").parquet(f"{metrics_path}/batch={batch_id}")
 
     return (
         daily_state(silver)
