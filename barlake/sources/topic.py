@@ -13,9 +13,22 @@ from pyspark.sql import functions as F
 from barlake.schemas import TOPIC_RECORD
 
 
-def stream_topic(spark: SparkSession, bootstrap_servers: str, topic: str, **options: str) -> DataFrame:
+def stream_topic(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+    **options: str,
+) -> DataFrame:
     """Subscribe to a Kafka topic from the earliest offset when the
-    checkpoint holds no position yet."""
+    checkpoint holds no position yet.
+
+    ``min_partitions`` splits busy topic partitions over more tasks (decoding
+    is per record, so a micro-batch then uses more cores than the topic has
+    partitions); ``max_offsets_per_trigger`` bounds a micro-batch, and with it
+    what the busiest key can put on one task.
+    """
     reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
@@ -23,6 +36,10 @@ def stream_topic(spark: SparkSession, bootstrap_servers: str, topic: str, **opti
         .option("startingOffsets", "earliest")
         .option("failOnDataLoss", "true")
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     for k, v in options.items():
         reader = reader.option(k, v)
     return reader.load()
