@@ -32,6 +32,14 @@ def _to_double(text: Column) -> Column:
     return F.regexp_replace(text, _QUOTED_NON_FINITE, "$1").try_cast("double")
 
 
+def _to_long(text: Column) -> Column:
+    """Integer text as a long; an integral number spelled with a fraction or
+    exponent (``100.0``, ``1e2``) gives the same long, anything else null."""
+    as_double = text.try_cast("double")
+    integral = (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(2.0**63))
+    return F.coalesce(text.try_cast("long"), F.when(integral, as_double.cast("long")))
+
+
 def message_keys(extra_text_keys: tuple[str, ...] = ()) -> tuple[str, ...]:
     return tuple(TICK_KEYS) + tuple(k for k in extra_text_keys if k not in TICK_KEYS)
 
@@ -58,7 +66,7 @@ def decoded_from_parsed(raw: Column, text: Column, extra_text_keys: tuple[str, .
         if k in PRICE_KEYS:
             v = _to_double(v)
         elif k == "volume":
-            v = v.try_cast("long")
+            v = _to_long(v)
         fields.append(F.when(~malformed, v).alias(k))
     return F.struct(*fields, malformed.alias("malformed"))
 

@@ -18,13 +18,24 @@ def _num(t: str, key: str, typ: str) -> str:
     return f"CASE WHEN ok THEN TRY_CAST(json_extract_string({t}, '$.{key}') AS {typ}) END"
 
 
+def _volume(t: str) -> str:
+    """Integer text as BIGINT; integral numbers spelled with a fraction or an
+    exponent too; anything else null (DuckDB's own cast would round)."""
+    v = f"json_extract_string({t}, '$.volume')"
+    d = f"TRY_CAST({v} AS DOUBLE)"
+    return (
+        f"CASE WHEN ok THEN CASE WHEN regexp_matches({v}, '^-?[0-9]+$') THEN TRY_CAST({v} AS BIGINT) "
+        f"WHEN {d} = floor({d}) AND abs({d}) < 9.223372036854776e18 THEN CAST({d} AS BIGINT) END END"
+    )
+
+
 def _decoded(source: str, text: str, keep: str, extra: tuple[str, ...] = ()) -> str:
     """Rows of ``source`` with ``ok`` and the decoded tick fields."""
     cols = [
         f"{_text(text, 'symbol')} AS symbol",
         f"{_text(text, 'timestamp')} AS ts_text",
         *[f"{_num(text, k, 'DOUBLE')} AS {k}" for k in ("open", "high", "low", "close")],
-        f"{_num(text, 'volume', 'BIGINT')} AS volume",
+        f"{_volume(text)} AS volume",
         *[f"{_text(text, k)} AS {k}" for k in extra],
     ]
     return (

@@ -36,6 +36,11 @@ def test_number_spelling_does_not_matter_and_text_is_exact(spark):
     assert a["symbol"] == " tHØ" and a["open"] == 1.5 and a["volume"] == 7
 
 
+def test_volume_spellings(spark):
+    texts = ['{"volume": 100}', '{"volume": 100.0}', '{"volume": 1e2}', '{"volume": 100.5}', '{"volume": "x"}', '{"volume": -7}']
+    assert [d["volume"] for d in _decode(spark, texts)] == [100, 100, 100, None, None, -7]
+
+
 def test_routing_symbol(spark):
     texts = ['{"symbol": "AAPL"}', '{"symbol": ""}', '{"symbol": null}', '{"open": 1}', '{"symbol": "AAPL", ', "", '{"symbol": " aapl"}']
     df = spark.createDataFrame([(t,) for t in texts], "payload string")
