@@ -2,9 +2,11 @@
 
 Adaptive execution, which splits an oversized key when a batch job
 rebalances, does not run inside micro-batches. Streams therefore hash rows
-on the partition key plus a small salt taken from the row itself: each key
-goes to at most ``spread`` tasks (and files) per micro-batch, so a key that
-holds a third of the rows is still shared by several tasks.
+on the partition key plus a small salt: the number of the task the row
+comes from, modulo ``spread``. A key whose rows arrive through many tasks
+(a busy symbol, spread over every topic partition) is shared by up to
+``spread`` writing tasks, while rows that arrive through one task stay
+together, so quiet keys are not cut into extra files.
 """
 
 from pyspark.sql import DataFrame
@@ -15,8 +17,8 @@ STREAM_KEY_SPREAD = 4
 
 
 def spread_by_key(df: DataFrame, key: str, spread: int = STREAM_KEY_SPREAD) -> DataFrame:
-    """Hash-partition on ``key`` and a salt derived from every column."""
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(spread))
+    """Hash-partition on ``key`` and the source task number modulo ``spread``."""
+    salt = F.pmod(F.spark_partition_id(), F.lit(spread))
     return df.repartition(F.col(key), salt)
 
 
