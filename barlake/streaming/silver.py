@@ -4,17 +4,19 @@ Records are deduplicated by streaming ``dropDuplicates`` over all seven
 record values with no watermark: a copy that lands days after the first is
 still recognised, so each record is emitted once and late rows are kept.
 The state holds one entry per distinct record (RocksDB is the state store
-to choose at scale). Rows are hashed by symbol (with a small salt, so
+to choose at scale); ``dedup_horizon`` trades exactness for bounded state. Rows are hashed by symbol (with a small salt, so
 a busy symbol is shared by a few tasks) before the sink, so a micro-batch
 writes a few files per symbol rather than one per task and symbol.
 Malformed payloads stream to a quarantine folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barlake.operators.layout import spread_by_key
-from barlake.operators.records import malformed_rows, silver_from_payloads
+from barlake.operators.records import DECODED, malformed_rows, silver_from_payloads, to_silver_rows, with_decoded
+from barlake.schemas import TICK_KEYS
 from barlake.session import work_dir
 from barlake.sources import bronze as bronze_io
 from barlake.sources import silver as silver_io
@@ -22,17 +24,38 @@ from barlake.sources.tables import stream_table
 from barlake.streaming import AVAILABLE_NOW
 
 
+def silver_rows_within(bronze: DataFrame, horizon: str) -> DataFrame:
+    """Silver rows deduplicated only against copies that landed within
+    ``horizon`` (for example ``"10 days"``) of the first one.
+
+    The watermark follows landing time (``ingest_ts``), so state holds only
+    the records of the last ``horizon`` and no row is ever dropped as late;
+    the price is that a copy landing later than the horizon is emitted again.
+    """
+    decoded = with_decoded(bronze, "payload", malformed=False)
+    records = decoded.select(*[F.col(f"{DECODED}.{c}").alias(c) for c in TICK_KEYS], "ingest_ts")
+    distinct = records.withWatermark("ingest_ts", horizon).dropDuplicatesWithinWatermark(list(TICK_KEYS))
+    return to_silver_rows(distinct.drop("ingest_ts"))
+
+
 def start_silver_stream(
     bronze: DataFrame,
     silver_path: str,
     checkpoint: str,
     quarantine_path: str | None = None,
     trigger: dict | None = None,
+    dedup_horizon: str | None = None,
 ) -> list[StreamingQuery]:
-    """Start appending deduplicated silver rows (and quarantined payloads)."""
+    """Start appending deduplicated silver rows (and quarantined payloads).
+
+    By default every record is emitted once however far apart its copies
+    land. ``dedup_horizon`` bounds the deduplication state instead; see
+    :func:`silver_rows_within`.
+    """
     trig = trigger or {"processingTime": "1 minute"}
+    silver = silver_from_payloads(bronze) if dedup_horizon is None else silver_rows_within(bronze, dedup_horizon)
     queries = [
-        spread_by_key(silver_from_payloads(bronze), "symbol")
+        spread_by_key(silver, "symbol")
         .writeStream.format("parquet")
         .partitionBy("symbol")
         .outputMode("append")

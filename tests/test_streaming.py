@@ -173,3 +173,27 @@ def test_latest_bar_feed_publishes_watched_ticks(spark, scratch):
     messages = [json.loads(r.value.decode()) for r in read_topic_files(spark, f"{scratch}/topic").collect()]
     assert list(messages[0]) == ["symbol", "timestamp", "open", "high", "low", "close", "volume"]
     assert {(m["symbol"], m["volume"]) for m in messages} == {("AAPL", 100), ("MSFT", 300), ("AAPL", 200)}
+
+
+def test_silver_stream_with_a_dedup_horizon(spark, scratch):
+    source, silver = f"{scratch}/bronze", f"{scratch}/silver"
+    base = dt.datetime(2026, 3, 17, 15, tzinfo=UTC)
+    lines = BRONZE_LINES[:6]
+    first = [(line, base, "k", "r") for line in lines]
+    # The six lines hold four distinct records. Copies landing an hour later are dropped. The
+    # watermark moves after each micro-batch, so a copy 20 days later is still recognised, and
+    # once the horizon has passed, a copy 40 days later is emitted again.
+    soon = [(line, base + dt.timedelta(hours=1), "k", "r") for line in lines[:2]]
+    later = [(lines[5], base + dt.timedelta(days=20), "k", "r")]
+    much_later = [(lines[5], base + dt.timedelta(days=40), "k", "r")]
+
+    def stream():
+        return spark.readStream.schema(BRONZE).parquet(f"{source}/*")
+
+    for i, rows in enumerate([first, soon, later, much_later]):
+        _drop(spark, rows, BRONZE, source, f"part{i}")
+        for q in start_silver_stream(stream(), silver, f"{scratch}/ck", trigger=AVAILABLE_NOW, dedup_horizon="2 days"):
+            _run(q)
+    got = silver_io.read_silver(spark, silver)
+    assert got.count() == 4 + 1
+    assert got.where("symbol = 'MSFT'").count() == 2
