@@ -1,6 +1,8 @@
 """Physical plans: pruning and pushdown reach the scan, no Python runs per row."""
 
+import contextlib
 import datetime as dt
+import io
 import os
 
 import pytest
@@ -17,7 +19,10 @@ from tests.conftest import data_root
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
