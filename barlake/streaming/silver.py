@@ -4,10 +4,12 @@ Records are deduplicated by streaming ``dropDuplicates`` over all seven
 record values with no watermark: a copy that lands days after the first is
 still recognised, so each record is emitted once and late rows are kept.
 The state holds one entry per distinct record (RocksDB is the state store
-to choose at scale); ``dedup_horizon`` trades exactness for bounded state. Rows are hashed by symbol (with a small salt, so
-a busy symbol is shared by a few tasks) before the sink, so a micro-batch
-writes a few files per symbol rather than one per task and symbol.
-Malformed payloads stream to a quarantine folder.
+to choose at scale); ``dedup_horizon`` trades exactness for bounded state.
+
+Rows are hashed by symbol, with a small salt so a busy symbol is shared by a
+few tasks, before the sink: a micro-batch writes a few files per symbol
+rather than one per task and symbol. Malformed payloads stream to a
+quarantine folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
