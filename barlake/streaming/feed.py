@@ -19,7 +19,7 @@ from barlake.operators.symbols import only_symbols
 from barlake.session import work_dir
 from barlake.sources.tables import read_table, stream_table
 from barlake.sources.topic import write_topic, write_topic_files
-from barlake.streaming import AVAILABLE_NOW
+from barlake.streaming import AVAILABLE_NOW, local_state_partitions, start
 
 Publisher = Callable[[DataFrame, int], None]
 
@@ -47,6 +47,7 @@ def start_latest_bar_feed(
     latest_path: str,
     checkpoint: str,
     trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start the feed; ``latest_path`` always holds the ticks last published."""
 
@@ -55,14 +56,14 @@ def start_latest_bar_feed(
         publish(ticks_as_messages(ticks), batch_id)
         ticks.write.mode("overwrite").parquet(latest_path)
 
-    return (
+    writer = (
         latest_bar_per_symbol(only_symbols(bars, watchlist))
         .writeStream.outputMode("complete")
         .foreachBatch(emit)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start()
     )
+    return start(writer, bars.sparkSession, state_partitions)
 
 
 def run_latest_bar_feed(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,6 +77,7 @@ def run_latest_bar_feed(spark: SparkSession, tables: str) -> DataFrame:
         f"{out}/latest",
         f"{out}/checkpoint",
         AVAILABLE_NOW,
+        local_state_partitions(spark),
     )
     q.awaitTermination()
     return spark.read.parquet(f"{out}/latest").select(

@@ -30,27 +30,31 @@ from barlake.schemas import GOLD_DAILY
 from barlake.session import work_dir
 from barlake.sources import gold as gold_io
 from barlake.sources.tables import stream_table
-from barlake.streaming import AVAILABLE_NOW
+from barlake.streaming import AVAILABLE_NOW, local_state_partitions, start
 
 log = logging.getLogger(__name__)
 
 
 def start_summary_stream(
-    silver: DataFrame, report_path: str, checkpoint: str, trigger: dict | None = None
+    silver: DataFrame,
+    report_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Publish the full per-symbol summary as the CSV report after each trigger."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         gold_io.write_summary_report(batch, report_path)
 
-    return (
+    writer = (
         symbol_summary(silver)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "1 minute"}))
-        .start()
     )
+    return start(writer, silver.sparkSession, state_partitions)
 
 
 def topic_summary(records: DataFrame) -> DataFrame:
@@ -62,19 +66,25 @@ def topic_summary(records: DataFrame) -> DataFrame:
 
 
 def start_topic_summary_stream(
-    records: DataFrame, report_path: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame,
+    report_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
+    """Publish the per-symbol summary of the topic's distinct records after each trigger."""
+
     def publish(batch: DataFrame, batch_id: int) -> None:
         gold_io.write_summary_report(batch, report_path)
 
-    return (
+    writer = (
         topic_summary(records)
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "1 minute"}))
-        .start()
     )
+    return start(writer, records.sparkSession, state_partitions)
 
 
 def daily_state(silver: DataFrame) -> DataFrame:
@@ -155,6 +165,7 @@ def start_daily_stream(
     checkpoint: str,
     trigger: dict | None = None,
     metrics_path: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Keep gold/daily current from a silver stream, late rows included.
 
@@ -163,9 +174,9 @@ def start_daily_stream(
     published (days reopened by late rows), one folder per batch so a
     replayed batch replaces its own record.
     """
-    spark = silver.sparkSession
-
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # The batch's session carries the query's own settings.
+        spark = batch.sparkSession
         stats = merge_daily(spark, batch, daily_path)
         log.info("gold daily batch %s: %s", batch_id, stats)
         if metrics_path is not None:
@@ -175,32 +186,50 @@ def start_daily_stream(
             )
             record.write.mode("overwrite").parquet(f"{metrics_path}/batch={batch_id}")
 
-    return (
+    writer = (
         daily_state(silver)
         .writeStream.outputMode("update")
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "1 minute"}))
-        .start()
     )
+    return start(writer, silver.sparkSession, state_partitions)
 
 
 def run_gold_summary_stream(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "summary_stream")
-    q = start_summary_stream(stream_table(spark, tables, "silver_ticks"), f"{out}/summary_stats", f"{out}/checkpoint", AVAILABLE_NOW)
+    q = start_summary_stream(
+        stream_table(spark, tables, "silver_ticks"),
+        f"{out}/summary_stats",
+        f"{out}/checkpoint",
+        AVAILABLE_NOW,
+        local_state_partitions(spark),
+    )
     q.awaitTermination()
     return gold_io.read_summary_report(spark, f"{out}/summary_stats")
 
 
 def run_topic_to_gold_summary_stream(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "topic_summary_stream")
-    q = start_topic_summary_stream(stream_table(spark, tables, "tick_topic"), f"{out}/summary_stats", f"{out}/checkpoint", AVAILABLE_NOW)
+    q = start_topic_summary_stream(
+        stream_table(spark, tables, "tick_topic"),
+        f"{out}/summary_stats",
+        f"{out}/checkpoint",
+        AVAILABLE_NOW,
+        local_state_partitions(spark),
+    )
     q.awaitTermination()
     return gold_io.read_summary_report(spark, f"{out}/summary_stats")
 
 
 def run_gold_daily_stream(spark: SparkSession, tables: str) -> DataFrame:
     out = work_dir(spark, "daily_stream")
-    q = start_daily_stream(stream_table(spark, tables, "silver_ticks"), f"{out}/daily", f"{out}/checkpoint", AVAILABLE_NOW)
+    q = start_daily_stream(
+        stream_table(spark, tables, "silver_ticks"),
+        f"{out}/daily",
+        f"{out}/checkpoint",
+        AVAILABLE_NOW,
+        state_partitions=local_state_partitions(spark),
+    )
     q.awaitTermination()
     return gold_io.read_daily(spark, f"{out}/daily")

@@ -18,14 +18,18 @@ from barlake.session import work_dir
 from barlake.sources import bronze as bronze_io
 from barlake.sources.tables import read_table, stream_table
 from barlake.sources.topic import offset_range
-from barlake.streaming import AVAILABLE_NOW
+from barlake.streaming import AVAILABLE_NOW, local_state_partitions, start
 
 
 def start_ingest(
-    records: DataFrame, bronze_path: str, checkpoint: str, trigger: dict | None = None
+    records: DataFrame,
+    bronze_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start landing a stream of topic records in bronze."""
-    return (
+    writer = (
         spread_by_key(bronze_io.land(records), "route_symbol")
         .writeStream.format("json")
         .options(**bronze_io.JSON_OPTIONS)
@@ -33,8 +37,8 @@ def start_ingest(
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
-        .start(bronze_path)
     )
+    return start(writer, records.sparkSession, state_partitions, bronze_path)
 
 
 def backfill_offsets(records: DataFrame, first: int, last: int, bronze_path: str) -> None:
@@ -46,7 +50,13 @@ def backfill_offsets(records: DataFrame, first: int, last: int, bronze_path: str
 def run_ingest_topic_to_bronze(spark: SparkSession, tables: str) -> DataFrame:
     """Land the ``tick_topic`` table, read as a stream, in a new bronze folder."""
     out = work_dir(spark, "ingest")
-    query = start_ingest(stream_table(spark, tables, "tick_topic"), f"{out}/bronze", f"{out}/checkpoint", AVAILABLE_NOW)
+    query = start_ingest(
+        stream_table(spark, tables, "tick_topic"),
+        f"{out}/bronze",
+        f"{out}/checkpoint",
+        AVAILABLE_NOW,
+        local_state_partitions(spark),
+    )
     query.awaitTermination()
     return bronze_io.read_bronze(spark, f"{out}/bronze")
 

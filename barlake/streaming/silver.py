@@ -23,7 +23,7 @@ from barlake.session import work_dir
 from barlake.sources import bronze as bronze_io
 from barlake.sources import silver as silver_io
 from barlake.sources.tables import stream_table
-from barlake.streaming import AVAILABLE_NOW
+from barlake.streaming import AVAILABLE_NOW, local_state_partitions, start
 
 
 def silver_rows_within(bronze: DataFrame, horizon: str) -> DataFrame:
@@ -47,6 +47,7 @@ def start_silver_stream(
     quarantine_path: str | None = None,
     trigger: dict | None = None,
     dedup_horizon: str | None = None,
+    state_partitions: int | None = None,
 ) -> list[StreamingQuery]:
     """Start appending deduplicated silver rows (and quarantined payloads).
 
@@ -56,25 +57,26 @@ def start_silver_stream(
     """
     trig = trigger or {"processingTime": "1 minute"}
     silver = silver_from_payloads(bronze) if dedup_horizon is None else silver_rows_within(bronze, dedup_horizon)
-    queries = [
+    spark = bronze.sparkSession
+    silver_writer = (
         spread_by_key(silver, "symbol")
         .writeStream.format("parquet")
         .partitionBy("symbol")
         .outputMode("append")
         .option("checkpointLocation", f"{checkpoint}/silver")
         .trigger(**trig)
-        .start(silver_path)
-    ]
+    )
+    queries = [start(silver_writer, spark, state_partitions, silver_path)]
     if quarantine_path is not None:
-        queries.append(
+        quarantine_writer = (
             malformed_rows(bronze)
             .writeStream.format("json")
             .options(**bronze_io.JSON_OPTIONS)
             .outputMode("append")
             .option("checkpointLocation", f"{checkpoint}/quarantine")
             .trigger(**trig)
-            .start(quarantine_path)
         )
+        queries.append(start(quarantine_writer, spark, state_partitions, quarantine_path))
     return queries
 
 
@@ -82,7 +84,12 @@ def run_bronze_to_silver_stream(spark: SparkSession, tables: str) -> DataFrame:
     """Silver kept by a stream over ``bronze_ticks``, read back at the end."""
     out = work_dir(spark, "silver_stream")
     queries = start_silver_stream(
-        stream_table(spark, tables, "bronze_ticks"), f"{out}/silver", f"{out}/checkpoint", f"{out}/quarantine", AVAILABLE_NOW
+        stream_table(spark, tables, "bronze_ticks"),
+        f"{out}/silver",
+        f"{out}/checkpoint",
+        f"{out}/quarantine",
+        AVAILABLE_NOW,
+        state_partitions=local_state_partitions(spark),
     )
     for q in queries:
         q.awaitTermination()
