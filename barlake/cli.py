@@ -4,6 +4,8 @@
     python -m barlake gold    --silver PATH --summary PATH --daily PATH
     python -m barlake refresh --bronze PATH --lake ROOT [--bronze-format ...]
     python -m barlake ingest  --bootstrap-servers HOSTS --topic NAME --bronze PATH --checkpoint PATH [--once]
+    python -m barlake backfill --bootstrap-servers HOSTS --topic NAME --bronze PATH --first N --last M
+                              [--partitions 0,1,2]
     python -m barlake feed    --bars PATH --watchlist PATH --bootstrap-servers HOSTS --topic NAME
                               --latest PATH --checkpoint PATH [--once]
 
@@ -23,9 +25,9 @@ from barlake.plans.silver import build_silver
 from barlake.schemas import BAR_HISTORY, BRONZE, WATCHLIST
 from barlake.sources import bronze as bronze_io
 from barlake.sources import silver as silver_io
-from barlake.sources.topic import stream_topic
+from barlake.sources.topic import offset_specs, read_topic_range, stream_topic
 from barlake.streaming.feed import kafka_publisher, start_latest_bar_feed
-from barlake.streaming.ingest import start_ingest
+from barlake.streaming.ingest import backfill_offsets, start_ingest
 
 
 def _bronze(spark: SparkSession, path: str, layout: str) -> DataFrame:
@@ -70,6 +72,14 @@ def parser() -> argparse.ArgumentParser:
     i.add_argument("--once", action="store_true")
     i.add_argument("--every", default="5 seconds")
 
+    b = jobs.add_parser("backfill", help="land an offset range of every partition in bronze")
+    b.add_argument("--bootstrap-servers", required=True)
+    b.add_argument("--topic", required=True)
+    b.add_argument("--bronze", required=True, help="a bronze folder no streaming sink writes to")
+    b.add_argument("--first", type=int, required=True)
+    b.add_argument("--last", type=int, required=True)
+    b.add_argument("--partitions", help="comma-separated partitions; all when omitted")
+
     f = jobs.add_parser("feed", help="latest usable bar of each watched symbol to the topic")
     f.add_argument("--bars", required=True, help="folder of bar history Parquet files, read as a stream")
     f.add_argument("--watchlist", required=True)
@@ -98,6 +108,14 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     elif args.job == "ingest":
         records = stream_topic(spark, args.bootstrap_servers, args.topic)
         start_ingest(records, args.bronze, args.checkpoint, _trigger(args.once, args.every)).awaitTermination()
+    elif args.job == "backfill":
+        if args.partitions:
+            parts = [int(p) for p in args.partitions.split(",")]
+            starting, ending = offset_specs(args.topic, parts, args.first, args.last)
+        else:
+            starting, ending = "earliest", "latest"
+        records = read_topic_range(spark, args.bootstrap_servers, args.topic, starting, ending)
+        backfill_offsets(records, args.first, args.last, args.bronze)
     elif args.job == "feed":
         bars = spark.readStream.schema(BAR_HISTORY).parquet(args.bars)
         watchlist = spark.read.schema(WATCHLIST).parquet(args.watchlist)

@@ -7,6 +7,8 @@ DataFrame with the Kafka record layout (``value`` binary, ``partition``,
 messages to a folder in that layout, for development without a broker.
 """
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,6 +61,14 @@ def read_topic_range(
     )
 
 
+def offset_specs(topic: str, partitions: list[int], first: int, last: int) -> tuple[str, str]:
+    """Kafka starting and ending offset specs (JSON) for offsets ``first`` to
+    ``last`` inclusive of each listed partition."""
+    start = {topic: {str(p): first for p in partitions}}
+    end = {topic: {str(p): last + 1 for p in partitions}}
+    return json.dumps(start), json.dumps(end)
+
+
 def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str) -> None:
     """Publish a batch of ``value`` messages to Kafka, without keys."""
     (

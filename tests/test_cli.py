@@ -1,3 +1,4 @@
+import json
 import os
 
 from barlake.cli import main
@@ -5,6 +6,7 @@ from barlake.schemas import BRONZE
 from barlake.sources import bronze as bronze_io
 from barlake.sources import gold as gold_io
 from barlake.sources import silver as silver_io
+from barlake.sources.topic import offset_specs
 from tests.fixtures import BRONZE_LINES, bronze_rows
 
 
@@ -30,3 +32,9 @@ def test_one_object_per_message_layout(spark, scratch):
     args = ["silver", "--bronze", scratch, "--bronze-format", "objects", "--silver", f"{scratch}/silver"]
     assert main(args, spark) == 0
     assert silver_io.read_silver(spark, f"{scratch}/silver").count() == 9
+
+
+def test_offset_specs_cover_the_range_of_each_partition():
+    start, end = offset_specs("quote_ticks", [0, 3], 10, 39)
+    assert json.loads(start) == {"quote_ticks": {"0": 10, "3": 10}}
+    assert json.loads(end) == {"quote_ticks": {"0": 40, "3": 40}}
