@@ -16,10 +16,21 @@ from pyspark.sql import functions as F
 STREAM_KEY_SPREAD = 4
 
 
+SALT = "_salt"
+
+
+def with_salt(df: DataFrame, spread: int = STREAM_KEY_SPREAD) -> DataFrame:
+    """Add the salt now, from the current task, to use after later shuffles."""
+    return df.withColumn(SALT, F.pmod(F.spark_partition_id(), F.lit(spread)))
+
+
 def spread_by_key(df: DataFrame, key: str, spread: int = STREAM_KEY_SPREAD) -> DataFrame:
-    """Hash-partition on ``key`` and the source task number modulo ``spread``."""
-    salt = F.pmod(F.spark_partition_id(), F.lit(spread))
-    return df.repartition(F.col(key), salt)
+    """Hash-partition on ``key`` and a salt: the ``_salt`` column when the
+    rows carry one (then dropped), else the current task number modulo
+    ``spread``."""
+    if SALT in df.columns:
+        return df.repartition(F.col(key), F.col(SALT)).drop(SALT)
+    return df.repartition(F.col(key), F.pmod(F.spark_partition_id(), F.lit(spread)))
 
 
 def fan_out(df: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ still recognised, so each record is emitted once and late rows are kept.
 The state holds one entry per distinct record (RocksDB is the state store
 to choose at scale); ``dedup_horizon`` trades exactness for bounded state.
 
-Rows are hashed by symbol, with a small salt so a busy symbol is shared by a
-few tasks, before the sink: a micro-batch writes a few files per symbol
-rather than one per task and symbol. Malformed payloads stream to a
+Rows are hashed by symbol before the sink, with a small salt taken from the
+task that decoded them, so a busy symbol arriving through many topic
+partitions is shared by a few writing tasks while a quiet one stays in one
+file per micro-batch. Malformed payloads stream to a
 quarantine folder.
 """
 
@@ -16,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barlake.operators.layout import spread_by_key
-from barlake.operators.records import DECODED, malformed_rows, silver_from_payloads, to_silver_rows, with_decoded
+from barlake.operators.layout import SALT, spread_by_key, with_salt
+from barlake.operators.records import DECODED, malformed_rows, tick_records, to_silver_rows, with_decoded
 from barlake.schemas import TICK_KEYS
 from barlake.session import work_dir
 from barlake.sources import bronze as bronze_io
@@ -35,9 +36,20 @@ def silver_rows_within(bronze: DataFrame, horizon: str) -> DataFrame:
     the price is that a copy landing later than the horizon is emitted again.
     """
     decoded = with_decoded(bronze, "payload", malformed=False)
-    records = decoded.select(*[F.col(f"{DECODED}.{c}").alias(c) for c in TICK_KEYS], "ingest_ts")
+    records = with_salt(decoded.select(*[F.col(f"{DECODED}.{c}").alias(c) for c in TICK_KEYS], "ingest_ts"))
     distinct = records.withWatermark("ingest_ts", horizon).dropDuplicatesWithinWatermark(list(TICK_KEYS))
-    return to_silver_rows(distinct.drop("ingest_ts"))
+    return to_silver_rows(distinct.drop("ingest_ts"), carry=(SALT,))
+
+
+def silver_rows(bronze: DataFrame) -> DataFrame:
+    """Silver rows, each record emitted once however far apart its copies land.
+
+    Rows keep the salt of the task that decoded them, so the sink can split a
+    busy symbol by where its rows came from rather than by where the
+    deduplication shuffle put them.
+    """
+    records = with_salt(tick_records(bronze))
+    return to_silver_rows(records.dropDuplicates(list(TICK_KEYS)), carry=(SALT,))
 
 
 def start_silver_stream(
@@ -56,7 +68,7 @@ def start_silver_stream(
     :func:`silver_rows_within`.
     """
     trig = trigger or {"processingTime": "1 minute"}
-    silver = silver_from_payloads(bronze) if dedup_horizon is None else silver_rows_within(bronze, dedup_horizon)
+    silver = silver_rows(bronze) if dedup_horizon is None else silver_rows_within(bronze, dedup_horizon)
     spark = bronze.sparkSession
     silver_writer = (
         spread_by_key(silver, "symbol")
