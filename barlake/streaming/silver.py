@@ -32,8 +32,10 @@ def silver_rows_within(bronze: DataFrame, horizon: str) -> DataFrame:
     ``horizon`` (for example ``"10 days"``) of the first one.
 
     The watermark follows landing time (``ingest_ts``), so state holds only
-    the records of the last ``horizon`` and no row is ever dropped as late;
-    the price is that a copy landing later than the horizon is emitted again.
+    the records of the last ``horizon``. Landing times grow as rows land, so
+    a row is dropped as late only if it carries a landing time more than
+    ``horizon`` behind the newest one seen. The price is that a copy landing
+    later than the horizon after the first is emitted again.
     """
     decoded = with_decoded(bronze, "payload", malformed=False)
     records = with_salt(decoded.select(*[F.col(f"{DECODED}.{c}").alias(c) for c in TICK_KEYS], "ingest_ts"))
