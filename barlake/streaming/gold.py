@@ -87,10 +87,10 @@ def start_topic_summary_stream(
     return start(writer, records.sparkSession, state_partitions)
 
 
-def daily_state(silver: DataFrame) -> DataFrame:
-    """Streaming per-(symbol, UTC date) aggregate: the day's extremes and its
-    latest snapshot."""
-    rows = silver.where(F.col("event_timestamp").isNotNull()).withColumn("date", tick_date())
+def daily_state(silver: DataFrame, zone: str | None = None) -> DataFrame:
+    """Streaming per-(symbol, date) aggregate: the day's extremes and its
+    latest snapshot. Dates are UTC unless ``zone`` names an IANA zone."""
+    rows = silver.where(F.col("event_timestamp").isNotNull()).withColumn("date", tick_date(zone))
     days = rows.groupBy("symbol", "date").agg(
         F.max("high").alias("daily_high"),
         F.min("low").alias("daily_low"),
@@ -166,8 +166,10 @@ def start_daily_stream(
     trigger: dict | None = None,
     metrics_path: str | None = None,
     state_partitions: int | None = None,
+    zone: str | None = None,
 ) -> StreamingQuery:
-    """Keep gold/daily current from a silver stream, late rows included.
+    """Keep gold/daily current from a silver stream, late rows included;
+    ``zone`` dates the rows in an IANA zone instead of UTC.
 
     With ``metrics_path``, each micro-batch also records how many days it
     changed and how many of those were older than the newest day already
@@ -187,7 +189,7 @@ def start_daily_stream(
             record.write.mode("overwrite").parquet(f"{metrics_path}/batch={batch_id}")
 
     writer = (
-        daily_state(silver)
+        daily_state(silver, zone)
         .writeStream.outputMode("update")
         .foreachBatch(merge)
         .option("checkpointLocation", checkpoint)

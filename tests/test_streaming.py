@@ -197,3 +197,18 @@ def test_silver_stream_with_a_dedup_horizon(spark, scratch):
     got = silver_io.read_silver(spark, silver)
     assert got.count() == 4 + 1
     assert got.where("symbol = 'MSFT'").count() == 2
+
+
+def test_daily_stream_in_a_zone_equals_batch(spark, scratch):
+    source = f"{scratch}/silver"
+
+    def stream():
+        return spark.readStream.schema(SILVER).parquet(f"{source}/*")
+
+    _drop(spark, _silver_rows(), SILVER, source, "a")
+    _drop(spark, _late_rows(), SILVER, source, "b")
+    query = start_daily_stream(stream(), f"{scratch}/daily", f"{scratch}/ck", AVAILABLE_NOW, zone="Asia/Tokyo")
+    _run(query)
+    got = sorted(map(str, gold_io.read_daily(spark, f"{scratch}/daily").collect()))
+    everything = spark.createDataFrame(_silver_rows() + _late_rows(), SILVER)
+    assert got == sorted(map(str, gold_daily(everything, zone="Asia/Tokyo").collect()))
