@@ -13,8 +13,9 @@ connected groups of near duplicates.
 3. Nodes that agree in a whole band of the signature are candidates. Within a
    band's bucket all members are compared with one pivot; members already in
    one class need no comparison, so a group of copies costs one comparison each.
-   Buckets that still span several classes go on with more pivots, until every
-   member has been one: no candidate pair across classes is left out.
+   In buckets that still span several classes after two rounds, all members
+   outside the largest class are compared with all members of other classes, in
+   blocks of bounded size: no candidate pair across classes is left out.
 4. Candidates are verified on their whole texts.
 
 Defined results: a null text is an empty one; texts without words equal only
@@ -44,6 +45,11 @@ BANDS, BAND_PARTS = 21, 6
 
 MARKS_AT_ONCE = 8
 
+PIVOTS = (1, 4)
+"""Members of a bucket that the others are compared with, in two rounds, before the rest is compared in blocks."""
+
+BLOCK_STRAYS, BLOCK_MEMBERS = 128, 512
+
 
 def counted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, hash and count of each distinct shingle of each text of a slice."""
@@ -121,20 +127,65 @@ def _similarity(ones: pa.Array, others: pa.Array) -> pa.Array:
     return pa.array(list(similarities(ones, others)), pa.float64())
 
 
+def linked(strays: pa.Table, members: pa.Table, similarity: float) -> pa.Table:
+    """Links between labels of near duplicates, one from each table (``label``, ``text``).
+
+    A stray's counts are laid over the shingles of all members at once.
+    """
+    links = set()
+    own_label, label = strays["label"].to_numpy(), members["label"].to_numpy()
+    seen = 0
+    for part in slices(members["text"]):
+        row, hashes, counts = counted_shingles(part)
+        known, at = np.unique(hashes, return_inverse=True)
+        begin = np.searchsorted(row, np.arange(len(part)))
+        total = np.add.reduceat(counts, begin)
+        first = 0
+        for some in slices(strays["text"]):
+            stray_row, stray_hashes, stray_counts = counted_shingles(some)
+            bounds = np.searchsorted(stray_row, np.arange(len(some) + 1))
+            for k, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                place = np.minimum(np.searchsorted(known, stray_hashes[a:b]), len(known) - 1)
+                held = np.where(known[place] == stray_hashes[a:b], stray_counts[a:b], 0)
+                laid = np.zeros(len(known), np.int64)
+                np.maximum.at(laid, place, held)
+                shared = np.add.reduceat(np.minimum(laid[at], counts), begin)
+                near = shared >= similarity * (total + stray_counts[a:b].sum() - shared)
+                links.update((int(own_label[first + k]), int(x)) for x in np.unique(label[seen : seen + len(part)][near]))
+            first += len(some)
+        seen += len(part)
+    links = [link for link in links if link[0] != link[1]]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """Labels (``node``, ``label``) after links between them (``a``, ``b``)."""
+    links = links.distinct().checkpoint()
+    if links.isEmpty():
+        return labels
+    roots = components(links).select(F.col("node").alias("label"), "root")
+    return labels.join(roots, "label", "left").select("node", F.coalesce("root", "label").alias("label")).checkpoint()
+
+
+def open_buckets(members: DataFrame, labels: DataFrame, tried: int) -> DataFrame:
+    """``bucket``, ``node``, ``label`` and ``main`` (the label of most members) of buckets that
+    span several labels and have members that were never compared with each other."""
+    placed = members.join(labels, "node")
+    span = placed.groupBy("bucket", "label").count().groupBy("bucket")
+    span = span.agg(F.count("*").alias("labels"), F.sum("count").alias("size"), F.max_by("label", F.struct("count", "label")).alias("main"))
+    span = span.filter((F.col("labels") > 1) & (F.col("size") > tried + 1)).select("bucket", "main", "size")
+    return placed.join(span, "bucket").checkpoint()
+
+
 def linked_classes(members: DataFrame, texts: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``node`` and ``label`` of all nodes that share a bucket with another.
 
     ``members`` has ``bucket`` and ``node``, ``texts`` has ``node`` and ``text``.
     """
     labels = texts.select("node", F.col("node").alias("label"))
-    tried, pivots = 0, 1
-    while True:
-        placed = members.join(labels, "node")
-        span = placed.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("size"))
-        span = span.filter((F.col("low") < F.col("high")) & (F.col("size") > tried + 1)).select("bucket").checkpoint()
-        if span.isEmpty():
-            return labels
-        placed = placed.join(span, "bucket")
+    tried = 0
+    for pivots in PIVOTS:
+        placed = open_buckets(members, labels, tried)
         place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
         chosen = placed.withColumn("place", place).filter(F.col("place") <= tried + pivots).filter(F.col("place") > tried)
         chosen = chosen.select("bucket", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
@@ -142,11 +193,23 @@ def linked_classes(members: DataFrame, texts: DataFrame, similarity: float = SIM
         pairs = pairs.select("node", "label", "pivot", "pivot_label").distinct()
         compared = pairs.join(texts, "node").join(texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
         alike = compared.filter(_similarity("text", "pivot_text") >= similarity)
-        links = alike.select(F.col("label").alias("a"), F.col("pivot_label").alias("b")).distinct().checkpoint()
-        if not links.isEmpty():
-            roots = components(links).select(F.col("node").alias("label"), "root")
-            labels = labels.join(roots, "label", "left").select("node", F.coalesce("root", "label").alias("label")).checkpoint()
-        tried, pivots = tried + pivots, pivots * 4
+        labels = joined_labels(labels, alike.select(F.col("label").alias("a"), F.col("pivot_label").alias("b")))
+        tried += pivots
+
+    def compare(key: tuple[pa.Scalar, ...], strays: pa.Table, others: pa.Table) -> pa.Table:
+        return linked(strays, others, similarity) if len(strays) and len(others) else linked(strays.slice(0, 0), others.slice(0, 0), similarity)
+
+    placed = open_buckets(members, labels, tried).join(texts, "node")
+    strays = placed.filter("label <> main")
+    chunks = strays.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_STRAYS).cast("int").alias("chunks"))
+    parts = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
+    deal = F.xxhash64("node")
+    strays = strays.join(chunks, "bucket").withColumn("chunk", F.pmod(deal, "chunks").cast("int")).withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    others = placed.join(chunks, "bucket").withColumn("part", F.pmod(deal, parts).cast("int")).withColumn("chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+    block, columns = ("bucket", "chunk", "part"), ("bucket", "chunk", "part", "label", "text")
+    strays = strays.select(*[F.col(c).alias(c) for c in columns])  # attributes of its own: both sides stem from one table
+    found = strays.groupBy(*block).cogroup(others.select(*columns).groupBy(*block)).applyInArrow(compare, "a long, b long")
+    return joined_labels(labels, found)
 
 
 def near_duplicates(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
