@@ -32,7 +32,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_BYTES = 32 << 20
 """Bytes of text whose pieces one task packs together: thousands of sequences, of which only the last few can stay unfilled."""
 
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 """Words whose ids a worker remembers before it starts anew."""
 
 
@@ -46,18 +46,35 @@ class WordwiseTokenizer:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.ids = {"": b""}
+        self.parting = self.tokenizer.encode(PARTING, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, many in one call, as each call costs more than a word."""
+        ids = np.array(self.tokenizer.encode_batch_fast([f" {PARTING} ".join(words)], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(ids == self.parting[0]) if len(self.parting) == 1 else []
+        if len(ends) == len(words) - 1:
+            bounds = [-1, *ends.tolist(), len(ids)]
+            found = (ids[a + 1 : b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+        else:  # a word holds the parting character itself
+            found = (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+        self.ids.update(zip(words, found, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        for text in texts:
-            words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-            if unknown := list(set(words).difference(self.ids)):
-                if len(self.ids) + len(unknown) > KNOWN_WORDS:
-                    self.ids = {"": b""}
-                    unknown = list(set(words) - {""})
-                encoded = self.tokenizer.encode_batch_fast(unknown, add_special_tokens=False)
-                self.ids.update(zip(unknown, (np.array(e.ids, "<u4").tobytes() for e in encoded), strict=True))
-            yield b"".join(map(self.ids.__getitem__, words))
+        for a in range(0, len(texts), TEXTS_AT_ONCE):
+            parted = [text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for text in texts[a : a + TEXTS_AT_ONCE]]
+            unknown = list(set().union(*parted).difference(self.ids))
+            if len(self.ids) + len(unknown) > KNOWN_WORDS:
+                self.ids = {"": b""}
+                unknown = list(set().union(*parted) - {""})
+            for b in range(0, len(unknown), WORDS_AT_ONCE):
+                self.learn(unknown[b : b + WORDS_AT_ONCE])
+            yield from (b"".join(map(self.ids.__getitem__, words)) for words in parted)
+
+
+WORDS_AT_ONCE, TEXTS_AT_ONCE = 200, 100
+PARTING = "\x01"
+"""A character that has an id of its own; set between words, it shows where their ids end."""
 
 
 _loaded: dict[int, WordwiseTokenizer] = {}
