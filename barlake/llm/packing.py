@@ -47,16 +47,39 @@ class WordwiseTokenizer:
         self.tokenizer = Tokenizer.from_str(definition)
         self.ids = {"": b""}
         self.parting = self.tokenizer.encode(PARTING, add_special_tokens=False).ids
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def learn(self, words: list[str]) -> None:
-        """Encode new words, many in one call, as each call costs more than a word."""
-        ids = np.array(self.tokenizer.encode_batch_fast([f" {PARTING} ".join(words)], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == self.parting[0]) if len(self.parting) == 1 else []
-        if len(ends) == len(words) - 1:
-            bounds = [-1, *ends.tolist(), len(ids)]
-            found = (ids[a + 1 : b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True))
-        else:  # a word holds the parting character itself
-            found = (np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False))
+        """Encode new words. Letters and the mark behind them are encoded apart, and letters in
+        either case alike, so most new words are known words in another guise."""
+        stems = {}
+        for word in words:
+            mark = word[-1] if word[-1] in MARKS and word[-2:-1].lower().isalpha() else ""
+            stem = word[:-1] if mark else word
+            stems[word] = stem.lower() if stem.isascii() and stem.isalpha() else stem, mark
+        new = {stem for stem, _ in stems.values()}.union(MARKS).difference(self.ids)
+        letters = [stem for stem in new if stem.isalpha()]
+        for group, parting in ((letters, " "), (list(new.difference(letters)), f" {PARTING} ")):
+            for a in range(0, len(group), WORDS_AT_ONCE):
+                self.learn_group(group[a : a + WORDS_AT_ONCE], parting)
+        self.ids.update((word, self.ids[stem] + self.ids[mark]) for word, (stem, mark) in stems.items() if mark or stem != word)
+
+    def learn_group(self, words: list[str], parting: str) -> None:
+        """Encode words in one call, as each call costs more than a word, and find where each ends:
+        at the tokens that end a run of letters, or at the parting character."""
+        ids = np.array(self.tokenizer.encode_batch_fast([parting.join(words)], add_special_tokens=False)[0].ids, "<u4")
+        if parting == " ":
+            ends = np.flatnonzero(self.ends_word[ids]) + 1
+            bounds = list(zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)) if len(ends) else []
+        else:
+            ends = np.flatnonzero(ids == self.parting[0]) if len(self.parting) == 1 else ids
+            bounds = list(zip([0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)], strict=True))
+        if len(bounds) == len(words):
+            found = [ids[a:b].tobytes() for a, b in bounds]
+        else:  # a letter that falls apart in lower case, or a word that holds the parting character
+            found = [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
         self.ids.update(zip(words, found, strict=True))
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
@@ -67,12 +90,12 @@ class WordwiseTokenizer:
             if len(self.ids) + len(unknown) > KNOWN_WORDS:
                 self.ids = {"": b""}
                 unknown = list(set().union(*parted) - {""})
-            for b in range(0, len(unknown), WORDS_AT_ONCE):
-                self.learn(unknown[b : b + WORDS_AT_ONCE])
+            self.learn(unknown)
             yield from (b"".join(map(self.ids.__getitem__, words)) for words in parted)
 
 
 WORDS_AT_ONCE, TEXTS_AT_ONCE = 200, 100
+MARKS, WORD_END = ".,;:!?", "</w>"
 PARTING = "\x01"
 """A character that has an id of its own; set between words, it shows where their ids end."""
 
