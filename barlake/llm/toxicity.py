@@ -37,7 +37,7 @@ LEAST_DOCUMENTS = 3
 WINDOWS_AT_ONCE = 1024
 BATCH = 128
 
-LEARNED_ROWS = 4_000
+LEARNED_ROWS = 3_000
 """Labelled documents learned from at most."""
 
 REJECTED_FROM = 0.3
@@ -65,7 +65,7 @@ def read_words(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     at = np.flatnonzero(data > 32)
     packed = padded[at] | padded[at + 1] << np.uint32(8) | padded[at + 2] << np.uint32(16)
     pieces = (packed * np.uint32(2654435761)) >> np.uint32(32 - 12)
-    return found, pieces.astype(np.int64), np.concatenate([[0], np.cumsum(found.ends - found.starts)])[:-1]
+    return found, pieces.astype(np.uint16), np.concatenate([[0], np.cumsum(found.ends - found.starts)])[:-1]
 
 
 def windows(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,11 +192,15 @@ def fit(texts: pa.Array, y: np.ndarray, rounds: int = 3, steps: int = 60, decay:
     if not len(y) or (y > 0.5).all() or not (y > 0.5).any():
         return Network(np.empty(0, np.uint64), {}, (0.0, float(np.log(share / (1 - share)))))
     y = (y > 0.5).astype(np.float32)
-    found, pieces, begins = read_words(pc.fill_null(texts.cast(pa.large_string()), ""))
-    rows = found.rows
-    pairs = np.unique(np.column_stack([rows.astype(np.uint64), found.hashes]), axis=0)
-    vocabulary, of, documents = np.unique(pairs[:, 1], return_inverse=True, return_counts=True)
-    toxic = np.bincount(of, y[pairs[:, 0].astype(np.int64)], len(vocabulary))
+    parts = [read_words(part) for part in slices(texts)]
+    hashes, lengths = (np.concatenate(x) for x in zip(*((found.hashes, found.ends - found.starts) for found, _, _ in parts), strict=True))
+    pieces, begins = np.concatenate([pieces for _, pieces, _ in parts]), np.cumsum(lengths) - lengths
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([found.counts for found, _, _ in parts]))])
+    rows = np.repeat(np.arange(len(y)), np.diff(bounds))
+    order = np.lexsort((rows, hashes))
+    once = order[np.diff(hashes[order], prepend=np.uint64(0)).astype(bool) | np.diff(rows[order], prepend=-1).astype(bool)]
+    vocabulary, of, documents = np.unique(hashes[once], return_inverse=True, return_counts=True)
+    toxic = np.bincount(of, y[rows[once]], len(vocabulary))
     common = np.sort(np.argsort(-documents, kind="stable")[:VOCABULARY])
     common = common[documents[common] >= LEAST_DOCUMENTS]
     random = np.random.default_rng(seed)
@@ -214,14 +218,18 @@ def fit(texts: pa.Array, y: np.ndarray, rounds: int = 3, steps: int = 60, decay:
     # Words start with their log odds of lying in toxic documents, shrunk towards none for rare ones.
     odds = np.log((toxic[common] + 3 * share) / (documents[common] - toxic[common] + 3 * (1 - share)) * (1 - share) / share)
     w["word"][1:, 0] = odds
-    first, end, of_text = windows(found.bounds)
-    numbers = np.append(net.word_numbers(found.hashes), 0)
+    first, end, of_text = windows(bounds)
+    numbers = np.append(net.word_numbers(hashes), 0)
     suspicion = w["word"][numbers, 0]
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in w.items()}
-    lengths, step = found.ends - found.starts, 0
+    step = 0
+
+    def all_logits() -> np.ndarray:
+        return np.concatenate([net.window_logits(net.inputs(*part), *windows(part[0].bounds)[:2]) for part in parts])
+
     for turn in range(rounds):
         if turn:
-            logits = net.window_logits(net.inputs(found, pieces, begins), first, end)
+            logits = all_logits()
         else:
             at = first[:, None] + np.arange(WINDOW)
             logits = np.where(at < end[:, None], suspicion[np.minimum(at, len(suspicion) - 1)], -9).max(1)
@@ -233,9 +241,9 @@ def fit(texts: pa.Array, y: np.ndarray, rounds: int = 3, steps: int = 60, decay:
             batch = random.choice(chosen, BATCH)
             at = first[batch] + np.arange(WINDOW)[:, None]
             real = at < end[batch]
-            at = np.where(real, at, len(found.hashes))
+            at = np.where(real, at, len(hashes))
             used, place = np.unique(at, return_inverse=True)
-            used, place = used[used < len(found.hashes)], place.reshape(at.shape)
+            used, place = used[used < len(hashes)], place.reshape(at.shape)
             counts = lengths[used]
             piece = pieces[np.repeat(begins[used] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
             owner = np.repeat(np.arange(len(used)), counts)
@@ -256,7 +264,7 @@ def fit(texts: pa.Array, y: np.ndarray, rounds: int = 3, steps: int = 60, decay:
                 square += 0.001 * (gradient[k] ** 2 - square)
                 w[k] -= (0.01 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-7) + decay * w[k]).astype(np.float32)
     best = np.full(len(y), -np.inf)
-    np.maximum.at(best, of_text, net.window_logits(net.inputs(found, pieces, begins), first, end))
+    np.maximum.at(best, of_text, all_logits())
     net.calibration = _calibrated(best, y)
     return net
 
