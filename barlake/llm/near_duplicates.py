@@ -13,7 +13,7 @@ connected groups of near duplicates.
 3. Nodes that agree in a whole band of the signature are candidates. Within a
    band's bucket all members are compared with one pivot; members already in
    one class need no comparison, so a group of copies costs one comparison each.
-   In buckets that still span several classes after two rounds, all members
+   In buckets that still span several classes then, all members
    outside the largest class are compared with all members of other classes, in
    blocks of bounded size: no candidate pair across classes is left out.
 4. Candidates are verified on their whole texts.
@@ -31,7 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType
 
@@ -45,9 +45,6 @@ BANDS, BAND_PARTS = 21, 6
 
 MARKS_AT_ONCE = 8
 
-PIVOTS = (1, 4)
-"""Members of a bucket that the others are compared with, in two rounds, before the rest is compared in blocks."""
-
 BLOCK_STRAYS, BLOCK_MEMBERS = 128, 512
 
 
@@ -167,13 +164,13 @@ def joined_labels(labels: DataFrame, links: DataFrame) -> DataFrame:
     return labels.join(roots, "label", "left").select("node", F.coalesce("root", "label").alias("label")).checkpoint()
 
 
-def open_buckets(members: DataFrame, labels: DataFrame, tried: int) -> DataFrame:
+def open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     """``bucket``, ``node``, ``label`` and ``main`` (the label of most members) of buckets that
-    span several labels and have members that were never compared with each other."""
+    span several labels and have members besides the pivot and one other, which were compared."""
     placed = members.join(labels, "node")
     span = placed.groupBy("bucket", "label").count().groupBy("bucket")
     span = span.agg(F.count("*").alias("labels"), F.sum("count").alias("size"), F.max_by("label", F.struct("count", "label")).alias("main"))
-    span = span.filter((F.col("labels") > 1) & (F.col("size") > tried + 1)).select("bucket", "main", "size")
+    span = span.filter((F.col("labels") > 1) & (F.col("size") > 2)).select("bucket", "main", "size")
     return placed.join(span, "bucket").checkpoint()
 
 
@@ -183,23 +180,16 @@ def linked_classes(members: DataFrame, texts: DataFrame, similarity: float = SIM
     ``members`` has ``bucket`` and ``node``, ``texts`` has ``node`` and ``text``.
     """
     labels = texts.select("node", F.col("node").alias("label"))
-    tried = 0
-    for pivots in PIVOTS:
-        placed = open_buckets(members, labels, tried)
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        chosen = placed.withColumn("place", place).filter(F.col("place") <= tried + pivots).filter(F.col("place") > tried)
-        chosen = chosen.select("bucket", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
-        pairs = placed.join(chosen, "bucket").filter((F.col("pivot") < F.col("node")) & (F.col("pivot_label") != F.col("label")))
-        pairs = pairs.select("node", "label", "pivot", "pivot_label").distinct()
-        compared = pairs.join(texts, "node").join(texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
-        alike = compared.filter(_similarity("text", "pivot_text") >= similarity)
-        labels = joined_labels(labels, alike.select(F.col("label").alias("a"), F.col("pivot_label").alias("b")))
-        tried += pivots
+    pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
+    pairs = members.join(pivots, "bucket").filter("pivot < node").select("node", "pivot").distinct()
+    compared = pairs.join(texts, "node").join(texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    alike = compared.filter(_similarity("text", "pivot_text") >= similarity)
+    labels = joined_labels(labels, alike.select(F.col("node").alias("a"), F.col("pivot").alias("b")))
 
     def compare(key: tuple[pa.Scalar, ...], strays: pa.Table, others: pa.Table) -> pa.Table:
         return linked(strays, others, similarity) if len(strays) and len(others) else linked(strays.slice(0, 0), others.slice(0, 0), similarity)
 
-    placed = open_buckets(members, labels, tried).join(texts, "node")
+    placed = open_buckets(members, labels).join(texts, "node")
     strays = placed.filter("label <> main")
     chunks = strays.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_STRAYS).cast("int").alias("chunks"))
     parts = F.ceil(F.col("size") / BLOCK_MEMBERS).cast("int")
