@@ -11,7 +11,7 @@ def held_out(folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
 
 
-def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, learn: Column | None = None) -> DataFrame:
+def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int, learn: Column | str | None = None) -> DataFrame:
     """``text`` and ``label`` of up to ``rows`` labelled documents, chosen by a hash of the id.
 
     Labels outside 0 to 1 and null labels are left out; several labels of one

@@ -109,7 +109,7 @@ def _slotted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"slot": pair, "plane": plane, "mask": mask})
 
 
-def train(documents: DataFrame, learn: Column | None = None, per_language: int = LEARNED_PER_LANGUAGE) -> Filters:
+def train(documents: DataFrame, learn: Column | str | None = None, per_language: int = LEARNED_PER_LANGUAGE) -> Filters:
     """Learn filters from ``text`` and ``lang`` of up to ``per_language`` documents of each
     language, a fixed pseudo-random choice by ``doc_id``; ``learn`` is a condition on ``doc_id``.
     N-grams are counted on the cluster; the driver gets the filter's set slots only."""

@@ -145,7 +145,7 @@ def grow(x: np.ndarray, y: np.ndarray) -> Trees:
     return Trees(trees.start, np.array(features), np.array(thresholds), np.array(values))
 
 
-def train(documents: DataFrame, labels: DataFrame, learn: Column | None = None, rows: int = LEARNED_ROWS) -> Trees:
+def train(documents: DataFrame, labels: DataFrame, learn: Column | str | None = None, rows: int = LEARNED_ROWS) -> Trees:
     """Fit on up to ``rows`` labelled documents, a fixed pseudo-random choice.
 
     ``documents`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and

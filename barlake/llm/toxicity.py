@@ -269,7 +269,7 @@ def fit(texts: pa.Array, y: np.ndarray, rounds: int = 3, steps: int = 60, decay:
     return net
 
 
-def train(documents: DataFrame, labels: DataFrame, learn: Column | None = None, rows: int = LEARNED_ROWS) -> Network:
+def train(documents: DataFrame, labels: DataFrame, learn: Column | str | None = None, rows: int = LEARNED_ROWS) -> Network:
     """Fit on up to ``rows`` labelled documents, a fixed pseudo-random choice; ``labels`` has
     ``doc_id`` and ``toxic``, and ``learn`` is a condition on ``doc_id``."""
     found = labelled_sample(documents, labels, "toxic", rows, learn).orderBy("doc_id", "text").toArrow()
