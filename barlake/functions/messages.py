@@ -18,6 +18,12 @@ from barlake.schemas import PRICE_KEYS, TICK_KEYS
 
 UNKNOWN_ROUTE = "UNKNOWN"
 _CORRUPT = "_corrupt_record"
+# Messages are parsed inside an outer object that ends with this key: text
+# behind a message's own object breaks it, where the reader alone would stop.
+_MESSAGE, _END = "message", "_end_of_barlake_message"
+# Text of a value that may have been a number, a boolean, an object or an array.
+_MAYBE_NOT_TEXT = r'^(?:[-+]?[0-9.]|true$|false$|["\[{])'
+_TEXT_SYMBOL = r'"symbol"\s*:\s*"'
 # A bare non-finite number comes back from the text reader in quotes.
 _QUOTED_NON_FINITE = r'^"(NaN|[+-]?Infinity)"$'
 # Spark's JSON writer quotes non-finite doubles; ticks carry them bare.
@@ -25,11 +31,13 @@ _QUOTED_PRICE = r'"(open|high|low|close)":"(NaN|-?Infinity)"'
 
 
 def _text_schema(keys: tuple[str, ...]) -> StructType:
-    return StructType([StructField(k, StringType()) for k in keys] + [StructField(_CORRUPT, StringType())])
+    message = StructType([StructField(k, StringType()) for k in keys])
+    return StructType([StructField(_MESSAGE, message), StructField(_END, StringType()), StructField(_CORRUPT, StringType())])
 
 
 def _to_double(text: Column) -> Column:
-    return F.regexp_replace(text, _QUOTED_NON_FINITE, "$1").try_cast("double")
+    # Adding zero turns -0.0 into 0.0, which equal each other in batch but not in streaming state.
+    return F.regexp_replace(text, _QUOTED_NON_FINITE, "$1").try_cast("double") + F.lit(0.0)
 
 
 def _to_long(text: Column) -> Column:
@@ -45,10 +53,10 @@ def message_keys(extra_text_keys: tuple[str, ...] = ()) -> tuple[str, ...]:
 
 
 def parse_message_text(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Column:
-    """Message text parsed with every key as text, plus Spark's corrupt-record
-    column; strict JSON except that a bare NaN is a number."""
+    """Message text parsed with every key as text, within an outer object, plus
+    Spark's corrupt-record column; strict JSON except that a bare NaN is a number."""
     return F.from_json(
-        text,
+        F.concat(F.lit(f'{{"{_MESSAGE}":'), text, F.lit(f',"{_END}":1}}')),
         _text_schema(message_keys(extra_text_keys)),
         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"},
     )
@@ -57,12 +65,12 @@ def parse_message_text(text: Column, extra_text_keys: tuple[str, ...] = ()) -> C
 def decoded_from_parsed(raw: Column, text: Column, extra_text_keys: tuple[str, ...] = ()) -> Column:
     """Typed tick fields plus ``malformed`` from :func:`parse_message_text`'s result."""
     malformed = F.coalesce(
-        raw.isNull() | raw[_CORRUPT].isNotNull() | ~text.rlike(r"\}\s*$"),
+        raw[_MESSAGE].isNull() | raw[_CORRUPT].isNotNull() | (raw[_END] != F.lit("1")) | raw[_END].isNull() | text.isNull(),
         F.lit(True),
     )
     fields = []
     for k in message_keys(extra_text_keys):
-        v = raw[k]
+        v = raw[_MESSAGE][k]
         if k in PRICE_KEYS:
             v = _to_double(v)
         elif k == "volume":
@@ -82,11 +90,16 @@ def decode_message(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Colum
     return decoded_from_parsed(parse_message_text(text, extra_text_keys), text, extra_text_keys)
 
 
-def route_symbol(decoded: Column) -> Column:
+def route_symbol(decoded: Column, text: Column) -> Column:
     """Routing folder of a message: its symbol when the message is a JSON
-    object whose symbol is non-empty text, else ``UNKNOWN``."""
+    object whose symbol is non-empty text, else ``UNKNOWN``.
+
+    Decoding turns any value into text, so a symbol that could have been a
+    number, a boolean, an object or an array is looked up in the message.
+    """
     sym = decoded["symbol"]
-    return F.when(~decoded["malformed"] & sym.isNotNull() & (sym != F.lit("")), sym).otherwise(
+    is_text = ~sym.rlike(_MAYBE_NOT_TEXT) | text.rlike(_TEXT_SYMBOL)
+    return F.when(~decoded["malformed"] & sym.isNotNull() & (sym != F.lit("")) & is_text, sym).otherwise(
         F.lit(UNKNOWN_ROUTE)
     )
 

@@ -14,8 +14,18 @@ MICROS_PER_DAY = 86_400_000_000
 
 # A date, optionally followed by a time of day, with no offset: read as UTC.
 LOCAL_TIME_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?$"
-# A date and time of day followed by ``Z`` or a ``+hh:mm`` / ``-hh:mm`` offset.
-ZONED_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:\d{2})$"
+# A date and time of day followed by ``Z``, ``UTC`` or an offset (``+05:30``, ``+0530``, ``+05``), blanks allowed before it.
+ZONED_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?\s*(?:(Z|UTC|GMT)|([+-]\d{2})(?::?(\d{2}))?)$"
+
+
+def _before_offset(text: Column) -> Column:
+    return F.regexp_replace(text, r"\s*(?:Z|UTC|GMT|[+-]\d{2}(?::?\d{2})?)$", "")
+
+
+def _offset(text: Column) -> Column:
+    """The offset of a zoned time as ``Z`` or ``+hh:mm``."""
+    hours, minutes = (F.regexp_extract(text, ZONED_TIME_TEXT, k) for k in (2, 3))
+    return F.when(hours == "", F.lit("Z")).otherwise(F.concat(hours, F.lit(":"), F.when(minutes == "", F.lit("00")).otherwise(minutes)))
 
 
 def parse_instant(text: Column) -> Column:
@@ -35,7 +45,7 @@ def parse_instant(text: Column) -> Column:
     )
     return (
         F.when(t.rlike(LOCAL_TIME_TEXT), as_utc.try_cast("timestamp"))
-        .when(t.rlike(ZONED_TIME_TEXT), t.try_cast("timestamp"))
+        .when(t.rlike(ZONED_TIME_TEXT), F.concat(_before_offset(t), _offset(t)).try_cast("timestamp"))
         .otherwise(F.lit(None).cast("timestamp"))
     )
 

@@ -12,25 +12,31 @@ together, so quiet keys are not cut into extra files.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Tasks, and so files, one key may use per micro-batch.
-STREAM_KEY_SPREAD = 4
+# A key may use this share of a micro-batch's tasks, and so of its files, but LEAST_SPREAD at least.
+SPREAD_SHARE = 1 / 8
+LEAST_SPREAD = 4
+
+
+def key_spread(df: DataFrame) -> int:
+    """Writing tasks for one key, in proportion to the session's shuffle partitions."""
+    return max(LEAST_SPREAD, int(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) * SPREAD_SHARE))
 
 
 SALT = "_salt"
 
 
-def with_salt(df: DataFrame, spread: int = STREAM_KEY_SPREAD) -> DataFrame:
+def with_salt(df: DataFrame, spread: int | None = None) -> DataFrame:
     """Add the salt now, from the current task, to use after later shuffles."""
-    return df.withColumn(SALT, F.pmod(F.spark_partition_id(), F.lit(spread)))
+    return df.withColumn(SALT, F.pmod(F.spark_partition_id(), F.lit(spread or key_spread(df))))
 
 
-def spread_by_key(df: DataFrame, key: str, spread: int = STREAM_KEY_SPREAD) -> DataFrame:
+def spread_by_key(df: DataFrame, key: str, spread: int | None = None) -> DataFrame:
     """Hash-partition on ``key`` and a salt: the ``_salt`` column when the
     rows carry one (then dropped), else the current task number modulo
     ``spread``."""
     if SALT in df.columns:
         return df.repartition(F.col(key), F.col(SALT)).drop(SALT)
-    return df.repartition(F.col(key), F.pmod(F.spark_partition_id(), F.lit(spread)))
+    return df.repartition(F.col(key), F.pmod(F.spark_partition_id(), F.lit(spread or key_spread(df))))
 
 
 def fan_out(df: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from barlake.operators.feed import bars_to_ticks, ticks_as_messages, usable
 from barlake.operators.latest import latest_bar_per_symbol
 from barlake.operators.symbols import only_symbols
-from barlake.session import work_dir
+from barlake.session import checkpoint_root, work_dir
 from barlake.sources.tables import read_table, stream_table
 from barlake.sources.topic import write_topic, write_topic_files
 from barlake.streaming import AVAILABLE_NOW, local_state_partitions, start
@@ -51,6 +51,8 @@ def start_latest_bar_feed(
 ) -> StreamingQuery:
     """Start the feed; ``latest_path`` always holds the ticks last published."""
 
+    checkpoint_root(bars.sparkSession)
+
     def emit(latest_bars: DataFrame, batch_id: int) -> None:
         ticks = bars_to_ticks(usable(latest_bars)).checkpoint(eager=True)
         publish(ticks_as_messages(ticks), batch_id)

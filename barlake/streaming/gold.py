@@ -27,7 +27,7 @@ from barlake.operators.daily import moving_average, tick_date
 from barlake.operators.records import distinct_records, tick_records
 from barlake.operators.summary import symbol_summary
 from barlake.schemas import GOLD_DAILY
-from barlake.session import work_dir
+from barlake.session import checkpoint_root, work_dir
 from barlake.sources import gold as gold_io
 from barlake.sources.tables import stream_table
 from barlake.streaming import AVAILABLE_NOW, local_state_partitions, start
@@ -127,7 +127,8 @@ def merge_daily(spark: SparkSession, changed: DataFrame, daily_path: str, days:
     Returns counts for the batch: ``changed_days`` and ``late_days``
     (changed days older than the newest day already published).
     """
-    changed = changed.select("symbol", "date", "daily_close", "daily_high", "daily_low", "volume")
+    # The merge reads the changes several times; kept, the stateful stage runs once.
+    changed = changed.select("symbol", "date", "daily_close", "daily_high", "daily_low", "volume").checkpoint(eager=True)
     current = _read_daily_or_empty(spark, daily_path)
     newest = current.agg(F.max("date").alias("d")).first()["d"]
     touched = changed.select("date").distinct()
@@ -179,6 +180,7 @@ def start_daily_stream(
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The batch's session carries the query's own settings.
         spark = batch.sparkSession
+        checkpoint_root(spark)
         stats = merge_daily(spark, batch, daily_path)
         log.info("gold daily batch %s: %s", batch_id, stats)
         if metrics_path is not None:
@@ -231,6 +233,7 @@ def run_gold_daily_stream(spark: SparkSession, tables: str) -> DataFrame:
         f"{out}/daily",
         f"{out}/checkpoint",
         AVAILABLE_NOW,
+        metrics_path=f"{out}/metrics",
         state_partitions=local_state_partitions(spark),
     )
     q.awaitTermination()

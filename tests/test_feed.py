@@ -10,20 +10,20 @@ UTC = dt.timezone.utc
 def _bars(spark):
     # Made-up provider bars: Open, High and Low equal Close.
     rows = [
-        ("AAPL", dt.datetime(2026, 3, 16, tzinfo=UTC), 194.0, 100.0),
-        ("AAPL", dt.datetime(2026, 3, 17, tzinfo=UTC), 196.0, 200.9),
-        ("AAPL", dt.datetime(2026, 3, 17, tzinfo=UTC), 196.0, 200.9),
-        ("MSFT", dt.datetime(2026, 3, 16, tzinfo=UTC), 400.0, 300.0),
-        ("MSFT", dt.datetime(2026, 3, 17, tzinfo=UTC), 402.0, float("nan")),
-        ("TSLA", dt.datetime(2026, 3, 17, tzinfo=UTC), 250.0, 400.0),
-        ("aapl", dt.datetime(2026, 3, 18, tzinfo=UTC), 1.0, 1.0),
+        ("QORB", dt.datetime(2026, 3, 16, tzinfo=UTC), 194.0, 100.0),
+        ("QORB", dt.datetime(2026, 3, 17, tzinfo=UTC), 196.0, 200.9),
+        ("QORB", dt.datetime(2026, 3, 17, tzinfo=UTC), 196.0, 200.9),
+        ("VELN", dt.datetime(2026, 3, 16, tzinfo=UTC), 400.0, 300.0),
+        ("VELN", dt.datetime(2026, 3, 17, tzinfo=UTC), 402.0, float("nan")),
+        ("WIMO", dt.datetime(2026, 3, 17, tzinfo=UTC), 250.0, 400.0),
+        ("qorb", dt.datetime(2026, 3, 18, tzinfo=UTC), 1.0, 1.0),
     ]
     return spark.createDataFrame([(s, t, c, c, c, c, v) for s, t, c, v in rows], BAR_HISTORY)
 
 
 def _watchlist(spark):
     return spark.createDataFrame(
-        [(s, "America/New_York") for s in ("AAPL", "GOOGL", "MSFT", "AMZN")], "symbol string, exchange_tz string"
+        [(s, "America/New_York") for s in ("QORB", "TRUX", "VELN", "DAPI")], "symbol string, exchange_tz string"
     )
 
 
@@ -31,7 +31,7 @@ def test_only_the_latest_usable_bar_of_watched_symbols(spark):
     ticks = watched_latest_ticks(_bars(spark), _watchlist(spark)).collect()
     assert len(ticks) == 1
     t = ticks[0]
-    assert (t.symbol, t.close, t.volume) == ("AAPL", 196.0, 200)
+    assert (t.symbol, t.close, t.volume) == ("QORB", 196.0, 200)
     assert t.timestamp == "2026-03-17 00:00:00.000000+00:00"
 
 
@@ -47,4 +47,4 @@ def test_ties_on_time_are_broken_by_volume_then_prices(spark):
 
 def test_watchlist_coverage(spark):
     got = {r.symbol: (r.bars, r.status) for r in watchlist_coverage(_watchlist(spark), _bars(spark)).collect()}
-    assert got == {"AAPL": (3, "ok"), "MSFT": (2, "unusable_volume"), "GOOGL": (0, "no_bars"), "AMZN": (0, "no_bars")}
+    assert got == {"QORB": (3, "ok"), "VELN": (2, "unusable_volume"), "TRUX": (0, "no_bars"), "DAPI": (0, "no_bars")}

@@ -13,7 +13,8 @@ def _decode(spark, texts):
 
 
 def test_malformed_bodies_are_flagged(spark):
-    texts = ['{"symbol":"AAPL","close":', "", "   ", None, "[1, 2]", "123", "null", '{"a": 1} trailing', "{'symbol': 'A'}"]
+    texts = ['{"symbol":"QORB","close":', "", "   ", None, "[1, 2]", "123", "null", '{"a": 1} trailing', "{'symbol': 'A'}"]
+    texts += ['{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"} junk}', '{"symbol":"A"},{"symbol":"B"}']
     assert [d["malformed"] for d in _decode(spark, texts)] == [True] * len(texts)
 
 
@@ -42,10 +43,22 @@ def test_volume_spellings(spark):
 
 
 def test_routing_symbol(spark):
-    texts = ['{"symbol": "AAPL"}', '{"symbol": ""}', '{"symbol": null}', '{"open": 1}', '{"symbol": "AAPL", ', "", '{"symbol": " aapl"}']
+    texts = ['{"symbol": "QORB"}', '{"symbol": ""}', '{"symbol": null}', '{"open": 1}', '{"symbol": "QORB", ', "", '{"symbol": " qorb"}']
     df = spark.createDataFrame([(t,) for t in texts], "payload string")
-    routes = [r.r for r in df.select(route_symbol(decode_message(F.col("payload"))).alias("r")).collect()]
-    assert routes == ["AAPL", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", " aapl"]
+    routes = [r.r for r in df.select(route_symbol(decode_message(F.col("payload")), F.col("payload")).alias("r")).collect()]
+    assert routes == ["QORB", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", "UNKNOWN", " qorb"]
+
+
+def test_symbols_that_are_not_text_are_no_routes(spark):
+    texts = ['{"symbol": 123}', '{"symbol": true}', '{"symbol": {"a": 1}}', '{"symbol": [1]}', '{"symbol": "123"}', '{"symbol": "true"}']
+    df = spark.createDataFrame([(t,) for t in texts], "payload string")
+    routes = [r.r for r in df.select(route_symbol(decode_message(F.col("payload")), F.col("payload")).alias("r")).collect()]
+    assert routes == ["UNKNOWN"] * 4 + ["123", "true"]
+
+
+def test_negative_zero_decodes_as_zero(spark):
+    decoded = _decode(spark, ['{"open": -0.0}', '{"open": 0}'])
+    assert [math.copysign(1, d["open"]) for d in decoded] == [1, 1]
 
 
 def _instants(spark, texts):
@@ -57,6 +70,12 @@ def _micros(*args):
     return int(dt.datetime(*args, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
 
 
+def test_offset_spellings(spark):
+    texts = ["2026-03-17 20:00:00+0530", "2026-03-17 19:30:00+05", "2026-03-17 20:00:00 +05:30", "2026-03-17 14:30:00 UTC"]
+    assert _instants(spark, texts) == [_micros(2026, 3, 17, 14, 30)] * 4
+    assert _instants(spark, ["2026-03-17 20:00:00+99", "2026-03-17 20:00:00 EST?"]) == [None, None]
+
+
 def test_time_text_spellings(spark):
     texts = [
         "2026-03-17 10:30:00-04:00",
@@ -103,7 +122,7 @@ def test_dates_in_utc_and_in_zones(spark):
 
 def test_encode_then_decode_gives_the_row_back(spark):
     rows = [
-        ("AAPL", dt.datetime(2026, 3, 17, 14, 30, 0, 123456, tzinfo=dt.timezone.utc), 1.5, float("nan"), 0.1 + 0.2, 1e-300, 45000000),
+        ("QORB", dt.datetime(2026, 3, 17, 14, 30, 0, 123456, tzinfo=dt.timezone.utc), 1.5, float("nan"), 0.1 + 0.2, 1e-300, 318200),
         (None, None, None, None, None, None, None),
         ('we"ird\\ sym', dt.datetime(1969, 12, 31, 23, 59, 59, 500000, tzinfo=dt.timezone.utc), -0.0, 1e21, 2.5, 3.0, -5),
     ]

@@ -13,7 +13,7 @@ from tests.conftest import data_root
 
 def _expected(spark, topic):
     decoded = topic.select(F.col("value").cast("string").alias("p")).select(
-        "p", route_symbol(decode_message(F.col("p"))).alias("r")
+        "p", route_symbol(decode_message(F.col("p")), F.col("p")).alias("r")
     )
     return Counter((r.p, r.r) for r in decoded.collect())
 

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from barlake.operators.layout import STREAM_KEY_SPREAD, fan_out, spread_by_key
+from barlake.operators.layout import fan_out, key_spread, spread_by_key
 
 
 def test_a_hot_key_is_shared_by_several_writers(spark):
@@ -22,7 +22,7 @@ def test_a_hot_key_is_shared_by_several_writers(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", previous)
     tasks = {r.symbol: r.n for r in counts}
-    assert tasks["HOT"] == STREAM_KEY_SPREAD
+    assert tasks["HOT"] == key_spread(rows)
     assert tasks["QUIET"] == 1
     assert total == rows.count()
 

@@ -150,7 +150,7 @@ def test_topic_summary_stream_drops_duplicate_records(spark, scratch):
     _drop(spark, _topic_rows(BRONZE_LINES[6:] + BRONZE_LINES[:2], 6), TOPIC_RECORD, source, "b")
     _run(start_topic_summary_stream(stream(), f"{scratch}/report", f"{scratch}/ck", AVAILABLE_NOW))
     got = {r.symbol: r.total_records for r in gold_io.read_summary_report(spark, f"{scratch}/report").collect()}
-    assert got == {None: 1, "0700": 1, "AAPL": 3, "AMZN": 1, "GOOGL": 1, "MSFT": 1}
+    assert got == {None: 1, "0700": 1, "QORB": 3, "DAPI": 1, "TRUX": 1, "VELN": 1}
 
 
 def test_latest_bar_feed_publishes_watched_ticks(spark, scratch):
@@ -158,21 +158,21 @@ def test_latest_bar_feed_publishes_watched_ticks(spark, scratch):
     def stream():
         return spark.readStream.schema(BAR_HISTORY).parquet(f"{source}/*")
 
-    watch = spark.createDataFrame([("AAPL", "UTC"), ("MSFT", "UTC"), ("GOOGL", "UTC")], "symbol string, exchange_tz string")
+    watch = spark.createDataFrame([("QORB", "UTC"), ("VELN", "UTC"), ("TRUX", "UTC")], "symbol string, exchange_tz string")
 
     def bar(sym, day, close, vol):
         return (sym, dt.datetime(2026, 3, day, tzinfo=UTC), close, close, close, close, vol)
 
-    _drop(spark, [bar("AAPL", 16, 194.0, 100.0), bar("MSFT", 16, 400.0, 300.0), bar("TSLA", 17, 250.0, 400.0)], BAR_HISTORY, source, "a")
+    _drop(spark, [bar("QORB", 16, 194.0, 100.0), bar("VELN", 16, 400.0, 300.0), bar("WIMO", 17, 250.0, 400.0)], BAR_HISTORY, source, "a")
     args = (folder_publisher(f"{scratch}/topic", "quote_ticks"), f"{scratch}/latest", f"{scratch}/ck", AVAILABLE_NOW)
     _run(start_latest_bar_feed(stream(), watch, *args))
-    _drop(spark, [bar("AAPL", 17, 196.0, 200.9), bar("MSFT", 17, 402.0, float("nan"))], BAR_HISTORY, source, "b")
+    _drop(spark, [bar("QORB", 17, 196.0, 200.9), bar("VELN", 17, 402.0, float("nan"))], BAR_HISTORY, source, "b")
     _run(start_latest_bar_feed(stream(), watch, *args))
     latest = spark.read.parquet(f"{scratch}/latest").collect()
-    assert [(r.symbol, r.close, r.volume) for r in latest] == [("AAPL", 196.0, 200)]
+    assert [(r.symbol, r.close, r.volume) for r in latest] == [("QORB", 196.0, 200)]
     messages = [json.loads(r.value.decode()) for r in read_topic_files(spark, f"{scratch}/topic").collect()]
     assert list(messages[0]) == ["symbol", "timestamp", "open", "high", "low", "close", "volume"]
-    assert {(m["symbol"], m["volume"]) for m in messages} == {("AAPL", 100), ("MSFT", 300), ("AAPL", 200)}
+    assert {(m["symbol"], m["volume"]) for m in messages} == {("QORB", 100), ("VELN", 300), ("QORB", 200)}
 
 
 def test_silver_stream_with_a_dedup_horizon(spark, scratch):
@@ -196,7 +196,7 @@ def test_silver_stream_with_a_dedup_horizon(spark, scratch):
             _run(q)
     got = silver_io.read_silver(spark, silver)
     assert got.count() == 4 + 1
-    assert got.where("symbol = 'MSFT'").count() == 2
+    assert got.where("symbol = 'VELN'").count() == 2
 
 
 def test_daily_stream_in_a_zone_equals_batch(spark, scratch):
