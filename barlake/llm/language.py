@@ -35,8 +35,8 @@ LEAST_USES = 2
 SLOT_BITS = 20
 """The filter has 2 ** SLOT_BITS slots of eight bytes for every 64 languages."""
 
-LEARNED_PER_LANGUAGE = 2_000
-"""Texts learned from per language at most."""
+LEARNED_PER_LANGUAGE = 1_000
+"""Texts learned from per language at most. Up to this number Spark cuts each task's candidates before the shuffle."""
 
 UNDETERMINED = "und"
 
