@@ -1,14 +1,15 @@
 """Command line for the lake's jobs, for ``spark-submit`` or ``python -m barlake``.
 
-    python -m barlake silver  --bronze PATH --silver PATH [--quarantine PATH] [--bronze-format json|parquet|objects]
+    python -m barlake silver  --bronze PATH [PATH ...] --silver PATH [--quarantine PATH] [--bronze-format json|parquet|objects]
     python -m barlake gold    --silver PATH --summary PATH --daily PATH
-    python -m barlake refresh --bronze PATH --lake ROOT [--bronze-format ...]
+    python -m barlake refresh --bronze PATH [PATH ...] --lake ROOT [--bronze-format ...]
     python -m barlake ingest  --bootstrap-servers HOSTS --topic NAME --bronze PATH --checkpoint PATH [--once]
     python -m barlake backfill --bootstrap-servers HOSTS --topic NAME --bronze PATH --first N --last M
                               [--partitions 0,1,2]
     python -m barlake feed    --bars PATH --watchlist PATH --bootstrap-servers HOSTS --topic NAME
                               --latest PATH --checkpoint PATH [--once]
 
+Several bronze folders, such as a stream's and a backfill's, are read as one.
 Paths may be any URI the cluster's Hadoop configuration can reach. Batch
 jobs replace their outputs; streaming jobs resume from their checkpoint and
 run until stopped, or with ``--once`` process what is available and stop.
@@ -16,6 +17,7 @@ run until stopped, or with ``--once`` process what is available and stop.
 
 import argparse
 import sys
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +32,11 @@ from barlake.streaming.feed import kafka_publisher, start_latest_bar_feed
 from barlake.streaming.ingest import backfill_offsets, start_ingest
 
 
-def _bronze(spark: SparkSession, path: str, layout: str) -> DataFrame:
+def _bronze(spark: SparkSession, paths: list[str], layout: str) -> DataFrame:
+    return reduce(DataFrame.unionByName, [_bronze_folder(spark, path, layout) for path in paths])
+
+
+def _bronze_folder(spark: SparkSession, path: str, layout: str) -> DataFrame:
     if layout == "json":
         return bronze_io.read_bronze(spark, path)
     if layout == "parquet":
@@ -49,7 +55,7 @@ def parser() -> argparse.ArgumentParser:
     jobs = p.add_subparsers(dest="job", required=True)
 
     s = jobs.add_parser("silver", help="bronze to silver")
-    s.add_argument("--bronze", required=True)
+    s.add_argument("--bronze", required=True, nargs="+")
     s.add_argument("--silver", required=True)
     s.add_argument("--quarantine")
     s.add_argument("--bronze-format", choices=["json", "parquet", "objects"], default="json")
@@ -60,7 +66,7 @@ def parser() -> argparse.ArgumentParser:
     g.add_argument("--daily", required=True)
 
     r = jobs.add_parser("refresh", help="silver, then gold, under one lake root")
-    r.add_argument("--bronze", required=True)
+    r.add_argument("--bronze", required=True, nargs="+")
     r.add_argument("--lake", required=True)
     r.add_argument("--bronze-format", choices=["json", "parquet", "objects"], default="json")
 

@@ -100,10 +100,10 @@ def topic_partition_offsets(records: DataFrame) -> DataFrame:
     between them, and records whose body repeats an earlier body of the same
     partition (producer retries). Helps choose offset ranges to backfill.
 
-    Bodies are first counted per (partition, body), combining map-side, so a
+    Bodies are first counted by digest per partition, combining map-side, so a
     busy partition never meets one reducer with all its records.
     """
-    per_body = records.groupBy("topic", "partition", "value").agg(
+    per_body = records.groupBy("topic", "partition", F.sha2("value", 256).alias("body")).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("offset").alias("first"),
         F.max("offset").alias("last"),

@@ -23,6 +23,14 @@ def test_silver_gold_and_refresh_from_the_command_line(spark, scratch):
     assert gold_io.read_summary_report(spark, f"{scratch}/lake/gold/summary_stats").count() == 6
 
 
+def test_silver_from_streamed_and_backfilled_bronze(spark, scratch):
+    streamed, backfilled = f"{scratch}/bronze", f"{scratch}/backfill"
+    bronze_io.write_bronze(spark.createDataFrame(bronze_rows(BRONZE_LINES[:6]), BRONZE), streamed)
+    bronze_io.write_bronze(spark.createDataFrame(bronze_rows(BRONZE_LINES[4:]), BRONZE), backfilled)
+    assert main(["silver", "--bronze", streamed, backfilled, "--silver", f"{scratch}/silver"], spark) == 0
+    assert silver_io.read_silver(spark, f"{scratch}/silver").count() == 9
+
+
 def test_one_object_per_message_layout(spark, scratch):
     for i, line in enumerate(BRONZE_LINES):
         folder = os.path.join(scratch, "bronze", f"s{i % 3}")
