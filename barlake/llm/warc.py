@@ -23,12 +23,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.llm.text import read
-from barlake.session import work_dir
+from barlake.operators.symbols import bounded_broadcast
+from barlake.session import checkpoint_root, work_dir
 
 REVISIT_BYTES = 100
 ARCHIVE_BYTES = 16 << 20
 """Size that archive files are planned for: one is read back as a whole."""
 
+COPIED_PAYLOADS = 500_000
+"""Payloads with copies (a digest and an id each, about 100 MB in all) up to which the list goes to the
+pages; beyond it, pages are shuffled to meet the list."""
+
 RECORD_END = "\r\n\r\n"
 ENTRY = "url_key string, captured string, page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, archive string, offset long, length long"
 KEYS = ("url_key", "captured", "page_id", "offset")
@@ -42,7 +47,7 @@ def _identity(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), F.coalesce(page_id.cast("string"), F.lit("")), F.lit(">"))
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, copied_payloads: int = COPIED_PAYLOADS) -> None:
     """Write a record per page of ``page_id``, ``url``, ``html`` and, if there, ``captured_at``;
     pages without a capture time are dated now. Spark's text writer parts records by their end mark."""
     html = F.coalesce("html", F.lit(""))
@@ -50,7 +55,8 @@ def write_archives(pages: DataFrame, path: str) -> None:
     pages = pages.select("page_id", "url", html.alias("html"), when.alias("captured_at"), F.octet_length(html).cast("long").alias("size"), F.sha2(html, 256).alias("digest"))
     large = F.col("size") >= REVISIT_BYTES
     firsts = pages.filter(large).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("copies")).filter("copies > 1").drop("copies")
-    joined = pages.join(firsts, "digest", "left")
+    checkpoint_root(pages.sparkSession)
+    joined = pages.join(bounded_broadcast(firsts.checkpoint(), copied_payloads), "digest", "left")
     revisit = large & F.col("first").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit("\r\n\r\n"))
     block = F.concat(http, F.when(revisit, F.lit("")).otherwise(F.col("html")))

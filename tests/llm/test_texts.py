@@ -129,10 +129,11 @@ def test_main_text_of_pages():
     assert [main_text.main_text(x) for x in ("", "<p>", "</div></p>", "plain")] == ["", "", "", "plain"]
 
 
-def test_archives_round_trip(spark, scratch):
+@pytest.mark.parametrize("listed", [0, warc.COPIED_PAYLOADS])
+def test_archives_round_trip(spark, scratch, listed):
     large = "<p>" + "é" * 80 + "\r\n\r\nWARC/1.1\r\n</p>"
     rows = [(3, "http://b.example/x", large), (1, "http://www.a.example/?q", large), (2, "http://a.example/", "small"), (4, None, "small"), (5, "http://b.example/\n", None), (None, "http://c.example", large)]
-    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/warc")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/warc", listed)
     found = warc.capture_index(spark, f"{scratch}/warc").collect()
     expected = {i: (len((h or "").encode()), hashlib.sha256((h or "").encode()).hexdigest()) for i, _, h in rows}
     assert {r.page_id: (r.payload_bytes, r.payload_digest) for r in found} == expected and len(found) == 6
