@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -178,7 +179,7 @@ def capture_index(spark: SparkSession, path: str) -> DataFrame:
             for entry in batch.to_pylist():
                 runs.setdefault(entry["archive"], []).append(entry)
         merged = merge([iter(run) for run in runs.values()])
-        while some := [entry for entry, _ in zip(merged, range(10_000))]:
+        while some := list(islice(merged, 10_000)):
             yield pa.RecordBatch.from_pylist(some, schema)
 
     schema = pa.schema([(name, pa.int64() if kind == "long" else pa.string()) for name, kind in (field.split() for field in ENTRY.split(", "))])

@@ -141,6 +141,18 @@ def test_archives_round_trip(spark, scratch, listed):
     assert [r.url_key for r in found] == sorted(r.url_key for r in found)
 
 
+def test_capture_index_keeps_every_page_of_a_large_range(spark, scratch):
+    pages = spark.range(25_000).select(F.col("id").alias("page_id"), F.format_string("http://a.example/%05d", "id").alias("url"), F.lit("small").alias("html"))
+    warc.write_archives(pages, f"{scratch}/warc")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = [r.page_id for r in warc.capture_index(spark, f"{scratch}/warc").select("page_id").collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert found == list(range(25_000))
+
+
 @pytest.mark.parametrize("runs", [0, 1, 2, 5, 8])
 def test_loser_tree_merges_runs(runs):
     rng = random.Random(runs)
