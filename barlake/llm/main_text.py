@@ -5,9 +5,11 @@ lines, one per block element; elements that never hold the article (scripts,
 menus, forms, and anything whose class, id or role names an advert, a notice, a
 comment section and the like) are passed over. Each line has a ratio of its text
 to its tags. Ratios are smoothed with a Gaussian, which lifts short lines
-between long ones, and a threshold splits lines into content and the rest. The
-article is the innermost section that holds nearly all content; its lines are
-kept whole, short ones included, but for lists of links below the threshold.
+between long ones, and a threshold splits lines into content and the rest; top
+headings and prose are content however long the other lines are. The article is
+the outermost article or main element, or else the innermost section, that holds
+all content outside links; its lines are kept whole, short ones included, but for
+lists of links below the threshold.
 
 Defined results: a null page is an empty one; a page without text gives an
 empty text; unclosed and stray tags are closed and skipped as browsers do.
@@ -43,7 +45,11 @@ ASIDE = re.compile(
 )
 
 SPREAD = 1.0
-NEARLY_ALL = 0.9
+LISTED = 0.9
+"""Share of a line's text in links from which it counts as a list of links."""
+
+PROSE = 10
+"""Characters a tag, of a line or smoothed, from which a line is content whatever the page's threshold."""
 
 
 @dataclass
@@ -52,6 +58,7 @@ class Line:
     text: list[str] = field(default_factory=list)
     tags: int = 0
     linked: int = 0
+    heading: bool = False
 
 
 class Lines(HTMLParser):
@@ -77,6 +84,7 @@ class Lines(HTMLParser):
             elif tag == "br":
                 self.lines[-1].text.append(" ")
             self.lines[-1].tags += 1
+            self.lines[-1].heading |= tag == "h1"
         if tag in VOID:
             return
         self.open.append(tag)
@@ -163,20 +171,16 @@ def main_text(html: str) -> str:
     if not found:
         return ""
     lengths = np.array([len(text) for text, _ in found], float)
-    ratios = smoothed(np.log1p(lengths / np.array([max(line.tags, 1) for _, line in found])))
+    own = np.log1p(lengths / np.array([max(line.tags, 1) for _, line in found]))
+    ratios = smoothed(own)
     content = ratios >= threshold(ratios)
-    mass: dict[int, float] = {}
-    for size, (_, line) in zip(lengths[content], (x for x, kept in zip(found, content, strict=True) if kept), strict=True):
-        for section in line.sections:
-            mass[section] = mass.get(section, 0) + size
+    listed = np.array([line.linked for _, line in found]) >= LISTED * lengths
+    prose = (np.maximum(own, ratios) >= np.log1p(PROSE)) | np.array([line.heading for _, line in found])
+    held = (content | prose) & ~listed
+    around = set.intersection(*(set(found[at][1].sections) for at in np.flatnonzero(held if held.any() else content)))
     # Inner sections have higher numbers; an article or main element around the content is taken whole.
-    inside = [s for s, held in mass.items() if held >= NEARLY_ALL * lengths[content].sum()]
-    article = max(parser.articles.intersection(inside) or inside, default=None)
-    kept = [
-        text
-        for (text, line), good in zip(found, content, strict=True)
-        if (article is None or article in line.sections) and (good or line.linked < 0.9 * len(text))
-    ]
+    article = min(parser.articles & around, default=max(around, default=None))
+    kept = [text for (text, line), good in zip(found, content | ~listed, strict=True) if good and (article is None or article in line.sections)]
     return "\n\n".join(kept)
 
 

@@ -129,6 +129,22 @@ def test_main_text_of_pages():
     assert [main_text.main_text(x) for x in ("", "<p>", "</div></p>", "plain")] == ["", "", "", "plain"]
 
 
+@pytest.mark.parametrize("paragraphs", [2, 200])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><h1>Head</h1></div><div><p>{lead}</p></div><div>{body}</div><div><p>{end}</p></div>",
+        "<main><h1>Head</h1><p>{lead}</p><article>{body}</article><p>{end}</p></main>",
+        "<h1>Head</h1><p>{lead}</p><article>{body}</article><div>{end}</div>",
+    ],
+)
+def test_main_text_keeps_what_stands_beside_a_long_body(layout, paragraphs):
+    lead, end = "The lead says what it is about.", "A last word closes it."
+    body = [f"Paragraph {i} " + "tells a good deal more about it " * 12 + "here." for i in range(paragraphs)]
+    page = "<body><div><a href=/>Home</a> <a href=/all>All pages</a></div>" + layout.format(lead=lead, end=end, body="".join(f"<p>{p}</p>" for p in body)) + "</body>"
+    assert main_text.main_text(page).split("\n\n") == ["Head", lead, *body, end]
+
+
 @pytest.mark.parametrize("listed", [0, warc.COPIED_PAYLOADS])
 def test_archives_round_trip(spark, scratch, listed):
     large = "<p>" + "é" * 80 + "\r\n\r\nWARC/1.1\r\n</p>"
