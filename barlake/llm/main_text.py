@@ -2,14 +2,16 @@
 
 The standard library's parser streams through a page. Text is gathered in
 lines, one per block element; elements that never hold the article (scripts,
-menus, forms, and anything whose class, id or role names an advert, a notice, a
-comment section and the like) are passed over. Each line has a ratio of its text
-to its tags. Ratios are smoothed with a Gaussian, which lifts short lines
-between long ones, and a threshold splits lines into content and the rest; top
-headings and prose are content however long the other lines are. The article is
-the outermost article or main element, or else the innermost section, that holds
-all content outside links; its lines are kept whole, short ones included, but for
-lists of links below the threshold.
+menus, and anything whose class, id or role names an advert, a notice, a comment
+section and the like) are passed over. So are the controls and labels of forms,
+and whole forms without an article, top heading or long line, unless they hold
+most text of the page. Each line has a ratio of its text to its tags. Ratios are
+smoothed with a Gaussian, which lifts short lines between long ones, and a
+threshold splits lines into content and the rest; top headings and prose are
+content however long the other lines are. The article is the outermost article
+or main element, or else the innermost section, that holds all content outside
+links; its lines are kept whole, short ones included, but for lists of links
+below the threshold.
 
 Defined results: a null page is an empty one; a page without text gives an
 empty text; unclosed and stray tags are closed and skipped as browsers do.
@@ -29,10 +31,11 @@ from pyspark.sql import functions as F
 from barlake.llm.text import read
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-PASSED_OVER = frozenset("head script style noscript template nav footer aside form iframe svg canvas button select textarea dialog menu object".split())
-SECTIONS = frozenset("html body main article section div td".split())
+PASSED_OVER = frozenset("head script style noscript template nav footer aside iframe svg canvas button select textarea dialog menu object".split())
+LABELS = frozenset("label legend datalist".split())
+SECTIONS = frozenset("html body main article section div td form".split())
 BLOCKS = SECTIONS | frozenset(
-    "address blockquote caption center dd details dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr li nav ol p pre summary table tbody tfoot thead title tr ul".split()
+    "address blockquote caption center dd details dl dt fieldset figcaption figure footer h1 h2 h3 h4 h5 h6 header hr li nav ol p pre summary table tbody tfoot thead title tr ul".split()
 )
 ENDS_PARAGRAPH = BLOCKS - {"td", "caption", "tbody", "thead", "tfoot", "tr"}
 
@@ -48,6 +51,9 @@ SPREAD = 1.0
 LISTED = 0.9
 """Share of a line's text in links from which it counts as a list of links."""
 
+LONG = 100
+"""Characters outside links from which a line shows that the form around it holds text to read."""
+
 PROSE = 10
 """Characters a tag, of a line or smoothed, from which a line is content whatever the page's threshold."""
 
@@ -70,6 +76,8 @@ class Lines(HTMLParser):
         self.skipped_from: int | None = None
         self.sections: list[int] = []
         self.articles: set[int] = set()
+        self.forms: set[int] = set()
+        self.around_text: set[int] = set()
         self.seen = self.links = 0
         self.lines = [Line(())]
 
@@ -92,7 +100,8 @@ class Lines(HTMLParser):
             marks = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
             heads_page = tag == "header" and not self.articles.intersection(self.sections)
             hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
-            if tag in PASSED_OVER or heads_page or hidden or marks and tag not in ("html", "body", "main", "article") and ASIDE.search(marks):
+            labels = tag in LABELS and self.forms.intersection(self.sections)
+            if tag in PASSED_OVER or labels or heads_page or hidden or marks and tag not in ("html", "body", "main", "article") and ASIDE.search(marks):
                 self.skipped_from = len(self.open) - 1
             elif tag in SECTIONS:
                 self.seen += 1
@@ -100,8 +109,12 @@ class Lines(HTMLParser):
                 self.lines[-1].sections = tuple(self.sections)
                 if tag in ("article", "main"):
                     self.articles.add(self.seen)
+                elif tag == "form":
+                    self.forms.add(self.seen)
             elif tag == "a":
                 self.links += 1
+            if self.skipped_from is None and tag in ("article", "main", "h1"):
+                self.around_text.update(self.sections)
 
     def handle_endtag(self, tag: str) -> None:
         self.end(tag)
@@ -161,6 +174,13 @@ def threshold(ratios: np.ndarray) -> float:
     return (low + high) / 2
 
 
+def without_forms(found: list[tuple[str, Line]], parser: Lines) -> list[tuple[str, Line]]:
+    """The lines that lie in no form or in one that holds text to read; all lines if the others have most of the text."""
+    read = parser.around_text.union(*(line.sections for text, line in found if len(text) - line.linked >= LONG))
+    rest = [(text, line) for text, line in found if read.issuperset(parser.forms.intersection(line.sections))]
+    return rest if 2 * sum(len(text) for text, _ in rest) > sum(len(text) for text, _ in found) else found
+
+
 def main_text(html: str) -> str:
     """The main text of one page: blocks in page order, parted by an empty line."""
     parser = Lines()
@@ -170,6 +190,8 @@ def main_text(html: str) -> str:
     found = [(text, line) for text, line in found if text]
     if not found:
         return ""
+    if parser.forms:
+        found = without_forms(found, parser)
     lengths = np.array([len(text) for text, _ in found], float)
     own = np.log1p(lengths / np.array([max(line.tags, 1) for _, line in found]))
     ratios = smoothed(own)

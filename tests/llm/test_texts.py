@@ -145,6 +145,16 @@ def test_main_text_keeps_what_stands_beside_a_long_body(layout, paragraphs):
     assert main_text.main_text(page).split("\n\n") == ["Head", lead, *body, end]
 
 
+@pytest.mark.parametrize("article", ["<article>{}</article>", "<div>{}</div>"])
+@pytest.mark.parametrize("repeats", [1, 12])
+def test_main_text_of_a_page_in_a_form(article, repeats):
+    body = [f"Paragraph {i} " + "tells a bit more " * repeats + "here." for i in range(20)]
+    text = article.format("".join(f"<p>{p}</p>" for p in body))
+    menu, controls = "<ul><li><a href=/>Home</a><li><a href=/all>All</a></ul>", "<label>Your name</label><input name=n><select><option>One</select><button>Send</button>"
+    assert main_text.main_text(f"<body><form id=form1>{menu}{text}{controls}</form><div>&copy; x</div></body>").split("\n\n") == body
+    assert main_text.main_text(f"<body>{menu}<main>{text}<form><p>Write to us</p>{controls}</form></main></body>").split("\n\n") == body
+
+
 @pytest.mark.parametrize("listed", [0, warc.COPIED_PAYLOADS])
 def test_archives_round_trip(spark, scratch, listed):
     large = "<p>" + "é" * 80 + "\r\n\r\nWARC/1.1\r\n</p>"
