@@ -10,9 +10,10 @@ Queries and cells meet in blocks of bounded size: neither a crowded cell nor
 the query set has to fit one task.
 
 Defined results: null and zero vectors, vectors with null or non-finite
-components, and vectors of another length than most, take no part. Of equal
-vectors only the ``k + 1`` smallest ids can be among a query's ``k`` nearest, so
-no others are indexed. An empty table gives an empty result.
+components, and vectors of another length than most, take no part. Rows that
+repeat both id and vector count once. Of equal vectors only the ``k + 1`` smallest
+ids can be among a query's ``k`` nearest, so no others are indexed. An empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -101,7 +102,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, share: float = VIS
     common = kept.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), F.desc("n")).first()
     kept = kept.filter(F.size("embedding") == (common["n"] if common else 0))
     copies = Window.partitionBy("embedding").orderBy("vec_id")
-    entries = kept.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy")
+    entries = kept.withColumn("copy", F.dense_rank().over(copies)).filter(F.col("copy") <= k + 1)
+    # Repeated rows already lie together, so dropping them by a window moves no vectors again.
+    repeats = Window.partitionBy("embedding", "vec_id").orderBy("vec_id")
+    entries = entries.withColumn("copy", F.row_number().over(repeats)).filter("copy = 1").drop("copy")
     sample = entries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("embedding").toArrow()["embedding"]
     points, half = (matrix(sample), common["n"] // 2) if len(sample) else (np.zeros((1, 2)), 1)
     books = [centroids(part, CENTROIDS) for part in (points[:, :half], points[:, half:])]

@@ -187,12 +187,13 @@ def test_loser_tree_merges_runs(runs):
     assert [e["page_id"] for e in warc.merge(entries)] == sorted(x for run in made for x in run)
 
 
-def test_nearest_equal_brute_force(spark):
+@pytest.mark.parametrize("times", [1, 2])
+def test_nearest_equal_brute_force(spark, times):
     rng = np.random.default_rng(6)
     x = rng.standard_normal((300, 8)).astype(np.float32)
     x[50:120] = x[40]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(400, None), (401, [0.0] * 8), (402, [float("nan")] * 8), (403, [1.0, None] * 4)]
-    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    vectors = spark.createDataFrame(rows * times, "vec_id long, embedding array<float>")
     found = nearest.nearest(vectors, F.col("vec_id") % 20 == 0, 20).orderBy("query_id", "rank").collect()
     wide, expected = x.astype(float), []
     for q in range(0, 300, 20):
