@@ -19,24 +19,25 @@ that have the name of a result are replaced. An empty table gives an empty resul
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
-from tokenizers import Tokenizer
 
 from barlake.llm.joins import look_up
-from barlake.llm.text import read, slices
+from barlake.llm.text import read, slices, utf8
 from barlake.session import work_dir
 
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -44,11 +45,14 @@ A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 """A single space between two characters that are not white space."""
 
-KNOWN_WORDS = 300_000
-"""Words whose groups a worker remembers before it starts anew."""
+WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+"""Byte-level BPE never joins across these parts of a text."""
 
-KNOWN_LENGTH = 40
-"""Longest word that is remembered."""
+KNOWN_WORDS, KNOWN_PAIRS = 400_000, 4_000_000
+"""Words, and links in them, that a worker remembers before it starts anew."""
+
+WORDS_AT_ONCE = 1000
+"""Words that are tokenised in one call."""
 
 BROADCAST_PAIRS = 1_000_000
 """Most pairs of ids that are sent to every executor; more are joined by a shuffle."""
@@ -59,40 +63,25 @@ RESULTS = [
 ]
 
 
-def common_ends(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """How many tokens of each side end by each common end, in order. Both sides' last ends are equal."""
-    stretches = [(0, len(a), 0, len(b))]
-    while stretches:
-        a0, a1, b0, b1 = stretches.pop()
-        last = a1 - 1  # ends with the stretch itself
-        middle = (a0 + last - 1) // 2
-        for step in range(last - a0):
-            k = middle + (step + 1) // 2 * (1 if step % 2 else -1)  # the middle, then ever farther from it
-            at = bisect_left(b, a[k], b0, b1 - 1)
-            if at < b1 - 1 and b[at] == a[k]:
-                stretches += [(k + 1, a1, at + 1, b1), (a0, k + 1, b0, at + 1)]
-                break
-        else:
-            yield a1, b1
-
-
-def overlaps(a: list[int], b: list[int]) -> Iterator[tuple[int, int]]:
-    """Positions of all pairs of tokens whose bytes overlap, given where tokens end."""
-    i = j = 0
-    while i < len(a) and j < len(b):
-        yield i, j
-        i, j = i + (a[i] <= b[j]), j + (b[j] <= a[i])
-
-
-@dataclass
-class Word:
-    """Numbers of tokens and groups, the groups as text, and the linked pairs of ids (A's in the upper half)."""
+def common_ends(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The ends that stand in both sorted arrays, whose last ends are equal.
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: list[int]
+    All stretches of one depth are divided at the same time. ``low`` and ``high`` bound the inner ends
+    of each in ``a``. A stretch whose middle is not a common end tries the ends around it, ever farther out.
+    """
+    found = [a[-1:]]
+    low, high, tried = np.array([0]), np.array([len(a) - 1]), np.array([0])
+    while len(low := low[going := tried < high - low]):
+        high, tried = high[going], tried[going]
+        at = (low + high - 1) // 2 + (tried + 1) // 2 * np.where(tried % 2, 1, -1)
+        end = a[at]
+        common = b[np.searchsorted(b, end)] == end
+        found.append(end[common])
+        missed, begins, ends, cut = ~common, low[common], high[common], at[common]
+        low = np.concatenate([low[missed], begins, cut + 1])
+        high = np.concatenate([high[missed], cut, ends])
+        tried = np.concatenate([tried[missed] + 1, np.zeros(2 * len(cut), np.int64)])
+    return np.sort(np.concatenate(found))
 
 
 def byte_of_character() -> dict[str, int]:
@@ -103,50 +92,115 @@ def byte_of_character() -> dict[str, int]:
     return {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
 
 
+def joined(parts: pa.Array, bounds: np.ndarray, between: str) -> pa.Array:
+    """Join the texts of each range of an array."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), parts), pa.scalar(between, parts.type))
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of some ranges, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def spelling(tokens: pa.Array, ids: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The bytes of a run of tokens, and where each token ends."""
+    data, bounds = utf8(tokens.take(pa.array(ids)))
+    return data.tobytes(), bounds[1:]
+
+
+@dataclass
+class Words:
+    """Per word the numbers of tokens and groups (zero if it can't be spelled), the groups as text, and where its
+    linked pairs of ids end among those of all words (A's id in the upper half)."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    groups: pa.Array
+    ends: np.ndarray
+    pairs: np.ndarray
+
+    def __add__(self, more: Words) -> Words:
+        counts = (np.concatenate(x) for x in ((self.n_a, more.n_a), (self.n_b, more.n_b), (self.n_groups, more.n_groups)))
+        ends = np.concatenate([self.ends, more.ends + len(self.pairs)])
+        return Words(*counts, pa.concat_arrays([self.groups, more.groups]), ends, np.concatenate([self.pairs, more.pairs]))
+
+
+def unspelled(words: int) -> Words:
+    none = np.zeros(words, np.int64)
+    return Words(none, none, none, pa.array([""] * words, pa.large_string()), none, none[:0])
+
+
 class Aligner:
-    """Tokenises texts word by word on both sides and remembers the groups of words."""
+    """Tokenises each word once on both sides and remembers its groups."""
 
     def __init__(self, a_definition: str, b_model: bytes) -> None:
-        self.a = Tokenizer.from_str(a_definition)
-        self.a.encode_special_tokens = True  # their names in a text are ordinary text
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
+        model = json.loads(a_definition)["model"]
         byte = byte_of_character()
-        self.a_bytes = {k: bytes(map(byte.get, token)) for token, k in self.a.get_vocab(with_added_tokens=False).items() if set(token) <= byte.keys()}
-        pieces = ((k, self.b.id_to_piece(k)) for k in range(self.b.get_piece_size()))
-        self.b_bytes = {k: bytes([int(piece[3:-1], 16)]) if self.b.is_byte(k) else piece.replace("▁", " ").encode() for k, piece in pieces}
-        self.known: dict[str, Word | None] = {}
-
-    def align(self, text: str, a_ids: list[int], b_ids: list[int]) -> Word | None:
-        """The groups and links of a text's ids; None if the ids don't spell the text."""
-        a_tokens, b_tokens = [self.a_bytes.get(k, b"") for k in a_ids], [self.b_bytes[k] for k in b_ids]
-        if not b"".join(a_tokens) == b"".join(b_tokens) == text.encode():
-            return None
-        a, b = list(accumulate(map(len, a_tokens))), list(accumulate(map(len, b_tokens)))
-        groups, i, j = [], 0, 0
-        for to_a, to_b in common_ends(a, b):
-            groups.append(f"{','.join(map(str, a_ids[i:to_a]))}|{','.join(map(str, b_ids[j:to_b]))}")
-            i, j = to_a, to_b
-        return Word(len(a), len(b), len(groups), ";".join(groups), [a_ids[i] << 32 | b_ids[j] for i, j in overlaps(a, b)])
-
-    def learn(self, words: list[str]) -> None:
-        spaced = [" " + word for word in words]
-        a = self.a.encode_batch_fast(spaced, add_special_tokens=False)
-        b = self.b.encode(words, num_threads=1)  # puts a space in front by itself
-        self.known.update((word, self.align(text, x.ids, y)) for word, text, x, y in zip(words, spaced, a, b, strict=True))
-
-    def texts(self, texts: Iterable[str]) -> Iterator[list[Word]]:
-        """The words of each text; none where a word can't be spelled."""
+        ids = {bytes(byte[c] for c in name): k for name, k in model["vocab"].items() if byte.keys() >= set(name)}
+        merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the ids of the byte-level tokenizer must follow the order of its merges")
+        self.a = tiktoken.Encoding("byte-level", pat_str=WORD_PATTERN, mergeable_ranks=ids, special_tokens={})
+        self.b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
+        pieces = map(self.b.id_to_piece, range(self.b.get_piece_size()))
+        a_tokens = [b""] * (max(ids.values()) + 1)
+        for token, k in ids.items():
+            a_tokens[k] = token
+        b_tokens = [bytes([int(x[3:-1], 16)]) if self.b.is_byte(k) else x.replace("▁", " ").encode() for k, x in enumerate(pieces)]
+        self.a_tokens, self.b_tokens = pa.array(a_tokens, pa.large_binary()), pa.array(b_tokens, pa.large_binary())
+        self.digits = pa.array([str(k) for k in range(max(len(a_tokens), len(b_tokens)))], pa.large_string())
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.words = unspelled(0)
+
+    def align(self, words: list[str], apart: bool = False) -> Words:
+        """The groups of words, from few texts made of many of them, or from each word ``apart``."""
+        texts = words if apart else [" ".join(words[k : k + WORDS_AT_ONCE]) for k in range(0, len(words), WORDS_AT_ONCE)]
+        spaced = [" " + text for text in texts]
+        a = np.fromiter(chain.from_iterable(map(self.a.encode_ordinary, spaced)), np.int64)
+        b = np.fromiter(chain.from_iterable(self.b.encode(texts, num_threads=1)), np.int64)  # puts a space in front by itself
+        (a_spelled, a_ends), (b_spelled, b_ends) = spelling(self.a_tokens, a), spelling(self.b_tokens, b)
+        if not a_spelled == b_spelled == "".join(spaced).encode():
+            half = len(words) // 2
+            return self.align(words[:half], apart) + self.align(words[half:], apart) if half else unspelled(1)
+        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
+        group_ends = common_ends(a_ends, b_ends)
+
+        def upto(ends: np.ndarray, of: np.ndarray) -> np.ndarray:
+            return np.concatenate([[0], np.searchsorted(ends, of, side="right")])
+
+        sides = (joined(self.digits.take(pa.array(ids)), upto(ends, group_ends), ",") for ids, ends in ((a, a_ends), (b, b_ends)))
+        groups = pc.binary_join_element_wise(*sides, pa.scalar("|", pa.large_string()))
+        # Between two neighbouring ends of either side, one token of A and one of B lie over each other.
+        shared = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        shared = shared[np.diff(shared, prepend=-1) > 0]
+        pairs = a[np.searchsorted(a_ends, shared)] << 32 | b[np.searchsorted(b_ends, shared)]
+        counts = (np.diff(upto(ends, word_ends)) for ends in (a_ends, b_ends, group_ends))
+        return Words(*counts, joined(groups, upto(group_ends, word_ends), ";"), upto(shared, word_ends)[1:], pairs)
+
+    def texts(self, texts: list[str]) -> tuple[np.ndarray, pa.Array, np.ndarray, np.ndarray]:
+        """Per text its numbers of tokens, groups and links, and the groups; then text and pair of ids of each link."""
         parted = [BETWEEN_WORDS.split(text) if text else [] for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(parted)).difference(self.known))
-        self.learn(new)
-        for words in parted:
-            found = list(map(self.known.__getitem__, words))
-            yield found if None not in found else []
-        for word in new:
-            if len(word) > KNOWN_LENGTH:
-                del self.known[word]
+        if len(self.known) > KNOWN_WORDS or len(self.words.pairs) > KNOWN_PAIRS:
+            self.forget()
+        new = set(chain.from_iterable(parted)).difference(self.known)
+        # White space at an end of a text would merge with that between words.
+        edged = {word for words in parted for word in (*words[:1], *words[-1:]) if word[0].isspace() or word[-1].isspace()}
+        for part, apart in ((new - edged, False), (new & edged, True)):
+            if part:
+                self.known.update(zip(part, range(len(self.known), len(self.known) + len(part)), strict=True))
+                self.words += self.align(list(part), apart)
+        word = np.fromiter(map(self.known.__getitem__, chain.from_iterable(parted)), np.int64)
+        text = np.repeat(np.arange(len(texts)), [len(words) for words in parted])
+        spelled = np.bincount(text, self.words.n_a[word] == 0, len(texts)) == 0
+        text, word = text[spelled[text]], word[spelled[text]]
+        links = np.diff(self.words.ends, prepend=0)[word]
+        numbers = [np.bincount(text, x, len(texts)).astype(np.int64) for x in (self.words.n_a[word], self.words.n_b[word], self.words.n_groups[word], links)]
+        groups = joined(self.words.groups.take(pa.array(word)), np.searchsorted(text, np.arange(len(texts) + 1)), ";")
+        return np.array(numbers), groups, np.repeat(text, links), self.words.pairs[ranges(self.words.ends[word] - links, links)]
 
 
 _aligners: dict[int, Aligner] = {}
@@ -171,19 +225,15 @@ def aligned(documents: DataFrame, a_tokenizer: str, b_tokenizer: str) -> DataFra
         for batch in batches:
             at = 0
             for texts in slices(batch["text"]):
-                numbers, groups, pairs, times = [], [], [], []
-                for words in aligner.texts(texts.to_pylist()):
-                    linked = np.fromiter(chain.from_iterable(word.pairs for word in words), np.int64)
-                    values, counts = np.unique(linked, return_counts=True)
-                    numbers.append((sum(w.n_a for w in words), sum(w.n_b for w in words), sum(w.n_groups for w in words), len(linked)))
-                    groups.append(";".join([word.groups for word in words]))
-                    pairs.append(values)
-                    times.append(counts.astype(np.int32))
-                columns = [*np.array(numbers, np.int64).T, groups, pairs, times]
-                types = [pa.int64()] * 4 + [pa.string(), pa.list_(pa.int64()), pa.list_(pa.int32())]
+                numbers, groups, text, pair = aligner.texts(texts.to_pylist())
+                order = np.lexsort((pair, text))
+                text, pair = text[order], pair[order]
+                first = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(pair, prepend=-1))
+                bounds = pa.array(np.searchsorted(text[first], np.arange(len(texts) + 1)), pa.int32())
+                lists = [(pair[first], pa.int64()), (np.diff(first, append=len(text)), pa.int32())]
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(values, kind)) for values, kind in lists]
                 rows = batch.slice(at, len(texts)).select(kept)
-                made = [pa.array(column, kind) for column, kind in zip(columns, types, strict=True)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, *made], names=schema.names)
+                yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, numbers), groups.cast(pa.string()), *lists], names=schema.names)
                 at += len(texts)
 
     return documents.select(*[F.col(f"`{c}`") for c in kept], F.col("text")).mapInArrow(align, schema)

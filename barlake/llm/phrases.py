@@ -19,6 +19,7 @@ table gives no phrases.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -44,13 +45,13 @@ BITMAP_BITS = 1 << 28
 PREFIX_WORDS = 3
 """Words that decide where a phrase is merged."""
 
-BURST = 4096
+BURST = 1 << 15
 """Entries of a hash table before it bursts."""
 
 TRIE_ENTRIES, TRIE_WORDS = 400_000, 400_000
 """Phrases and words that a task holds before it spills."""
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 8 << 20
 
 _byte = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_byte >= ord("A")) & (_byte <= ord("Z")), _byte + 32, _byte).astype(np.uint8)
@@ -85,7 +86,7 @@ class HatTrie:
             for k in range(begin, end):
                 table[keys[k]] = table.get(keys[k], 0) + counts[k]
             self.entries += len(table) - held
-            if len(table) > self.burst and depth + 1 < self.width:
+            if len(table) > self.burst and depth + 2 < self.width:  # by the last word each table would hold one path
                 node[word] = self._burst(table, depth + 1)
 
     def _burst(self, table: dict[bytes, int], depth: int) -> dict[int, Node]:
@@ -142,26 +143,25 @@ class PhraseCounter:
 
     def forget(self) -> None:
         self.ids: dict[bytes, int] = {b"": 0}
-        self.hashes = np.zeros(1 << 16, np.uint64)
+        self.hashes = array("Q", [0])
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         """The ids of different words; new ones get the next numbers."""
-        found = np.empty(len(words), np.int64)
-        for k, word in enumerate(words.to_pylist()):
-            number = self.ids.get(word)
-            if number is None:
-                number = self.ids[word] = len(self.ids)
-                if number >= len(self.hashes):
-                    self.hashes = np.concatenate([self.hashes, np.zeros_like(self.hashes)])
-                self.hashes[number] = xxhash.xxh64_intdigest(word)
-            found[k] = number
-        return found
+        names = words.to_pylist()
+        found = list(map(self.ids.get, names))
+        if None in found:
+            new = [name for name, number in zip(names, found, strict=True) if number is None]
+            self.hashes.extend(map(xxhash.xxh64_intdigest, new))
+            self.ids.update(zip(new, range(len(self.ids), len(self.ids) + len(new)), strict=True))
+            found = list(map(self.ids.get, names))
+        return np.array(found, np.int64)
 
     def places(self, language: np.ndarray, *words: np.ndarray) -> np.ndarray:
         """The place of each run of words of a language in a bitmap; the id 0 adds nothing."""
-        place = self.hashes[language]
+        hashes = np.array(self.hashes, np.uint64)
+        place = hashes[language]
         for word in words:
-            place = np.where(word > 0, (place << np.uint64(19) | place >> np.uint64(45)) ^ self.hashes[word], place)
+            place = np.where(word > 0, (place << np.uint64(19) | place >> np.uint64(45)) ^ hashes[word], place)
         return (place % np.uint64(BITMAP_BITS)).astype(np.int64)
 
     def add(self, texts: pa.Array, languages: pa.Array) -> None:

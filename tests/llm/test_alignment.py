@@ -4,6 +4,7 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -68,7 +69,7 @@ def test_common_ends_equal_the_intersection():
         total = rng.randint(1, 60)
         a, b = (sorted({*rng.sample(range(1, total + 1), rng.randint(1, total)), total}) for _ in range(2))
         both = sorted(set(a) & set(b))
-        assert list(alignment.common_ends(a, b)) == [(a.index(x) + 1, b.index(x) + 1) for x in both]
+        assert alignment.common_ends(np.array(a), np.array(b)).tolist() == both
 
 
 @pytest.mark.parametrize("broadcast_pairs", [alignment.BROADCAST_PAIRS, 0])
@@ -93,8 +94,9 @@ def test_a_worker_forgets_words_and_goes_on(plain, monkeypatch):
     for _ in range(2):
         for text in ["one two three four five", "six " + "long" * 40, "one two"]:
             groups, _ = plain(text)
-            assert sum(w.n_groups for words in aligner.texts([text]) for w in words) == len(groups)
-    assert all(len(word) <= alignment.KNOWN_LENGTH for word in aligner.known)
+            numbers, *_ = aligner.texts([text])
+            assert numbers[2].tolist() == [len(groups)]
+            assert len(aligner.known) < 10
 
 
 def test_no_and_repeated_rows(spark):
