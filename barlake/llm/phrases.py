@@ -1,10 +1,11 @@
 """Phrase collocation mining: runs of words that stand together more often than their parts suggest.
 
 All phrases of up to five words are counted per language, but only where all their
-parts are frequent. The corpus is read three times: for words, for pairs of frequent
-words, and for longer phrases all of whose pairs are frequent. Between the readings,
-the frequent words or pairs go to the tasks as a bitmap of hashes. Its size is fixed;
-what passes by chance is counted in vain and falls out later.
+parts are frequent. The corpus is read three times. First its words are counted. Then
+each pair of frequent words adds to a counter that its hash chooses, and last those
+phrases are counted all of whose pairs have a counter that reached the least count.
+Frequent words and counters go to the tasks as bitmaps of fixed size; what passes by
+chance is counted in vain and falls out in the end.
 
 A task counts in a HAT-trie: the upper part is a shallow trie of word ids, below it
 hang hash tables of whole phrases. A table that has grown too large bursts into one
@@ -21,6 +22,8 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +43,13 @@ HELD_PERCENT = 100
 """A phrase is dropped if a longer one holds this share of its occurrences."""
 
 BITMAP_BITS = 1 << 28
-"""Places in the bitmap of frequent words or pairs: 32 MB."""
+"""Places in a bitmap of frequent words or pairs: 32 MB."""
+
+PART_BITS = 1 << 15
+"""Places in a part of a bitmap, as bitmap_construct_agg makes it."""
+
+PLACES_AT_ONCE = 4_000_000
+"""Pairs that a task holds before it sends their counts."""
 
 PREFIX_WORDS = 3
 """Words that decide where a phrase is merged."""
@@ -51,7 +60,7 @@ BURST = 1 << 15
 TRIE_ENTRIES, TRIE_WORDS = 400_000, 400_000
 """Phrases and words that a task holds before it spills."""
 
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _byte = np.arange(256, dtype=np.uint8)
 LOWER = np.where((_byte >= ord("A")) & (_byte <= ord("Z")), _byte + 32, _byte).astype(np.uint8)
@@ -164,8 +173,8 @@ class PhraseCounter:
             place = np.where(word > 0, (place << np.uint64(19) | place >> np.uint64(45)) ^ hashes[word], place)
         return (place % np.uint64(BITMAP_BITS)).astype(np.int64)
 
-    def add(self, texts: pa.Array, languages: pa.Array) -> None:
-        """Count the phrases of some texts; neither column has nulls."""
+    def coded(self, texts: pa.Array, languages: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Language, id and piece of text of each word; neither column has nulls."""
         data, bounds = utf8(texts)
         filled = np.flatnonzero(np.diff(bounds))
         begins = bounds[filled]
@@ -175,7 +184,7 @@ class PhraseCounter:
         inside[begins] = False
         starts = np.flatnonzero(solid & ~inside)
         if not len(starts):
-            return
+            return (np.empty(0, np.int64),) * 3
         letters = LOWER[data[solid]]
         # Without the bytes between words, each word ends where the next begins.
         lengths = np.diff(np.flatnonzero(np.append((~inside)[solid], True)))
@@ -185,15 +194,30 @@ class PhraseCounter:
         piece = np.searchsorted(np.flatnonzero(cut), starts, side="right")
         names = languages.cast(pa.large_binary()).dictionary_encode()
         name = self.numbers(names.dictionary)[names.indices.to_numpy()]
-        self.count(name[filled][np.searchsorted(begins, starts, side="right") - 1], word, piece)
+        return name[filled][np.searchsorted(begins, starts, side="right") - 1], word, piece
 
-    def count(self, language: np.ndarray, word: np.ndarray, piece: np.ndarray) -> None:
-        """Count runs of words, given the language and piece of text of each word."""
+    def runs(self, language: np.ndarray, word: np.ndarray, length: int) -> np.ndarray:
+        """The place of the run of words that begins at each word, but for the last few."""
+        runs = max(len(word) - length + 1, 0)
+        return self.places(language[:runs], *(word[k : k + runs] for k in range(length)))
+
+    def passed(self, places: np.ndarray) -> np.ndarray:
+        return (self.frequent[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
+
+    def pairs(self, texts: pa.Array, languages: pa.Array) -> np.ndarray:
+        """The places of all pairs of frequent words."""
+        language, word, piece = self.coded(texts, languages)
+        good = self.passed(self.runs(language, word, 1))
+        return self.runs(language, word, 2)[good[:-1] & good[1:] & (piece[:-1] == piece[1:])]
+
+    def add(self, texts: pa.Array, languages: pa.Array) -> None:
+        """Count the phrases of some texts."""
+        language, word, piece = self.coded(texts, languages)
+        if not len(word):
+            return
         if self.run:
-            runs = len(word) - self.run + 1
-            known = self.places(language[: max(runs, 0)], *(word[k : runs + k] for k in range(self.run))) if runs > 0 else np.empty(0, np.int64)
-            known = (self.frequent[known >> 3] >> (known & 7).astype(np.uint8) & 1).astype(bool)
-        elif self.lengths[0] == 1:
+            known = self.passed(self.runs(language, word, self.run))
+        else:
             names, totals = np.unique(language, return_counts=True)
             # The phrase of no words counts all words.
             self.trie.add(np.pad(names[:, None], ((0, 0), (0, self.trie.width - 1))), totals)
@@ -230,40 +254,89 @@ class PhraseCounter:
         return pa.RecordBatch.from_arrays([pa.array(prefix), language, phrase, pa.array(counts)], names=["prefix", "lang", "phrase", "count"])
 
 
-def phrase_counts(documents: DataFrame, lengths: range, least: int, run: int = 0, frequent: DataFrame | None = None) -> DataFrame:
+def read_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Texts and languages, a few megabytes at a time."""
+    for batch in batches:
+        at = 0
+        for texts in slices(batch["text"], SLICE_BYTES):
+            yield texts, batch["lang"].slice(at, len(texts))
+            at += len(texts)
+
+
+def phrase_counts(texts: DataFrame, lengths: range, least: int, run: int = 0, frequent: np.ndarray | None = None) -> DataFrame:
     """``lang``, ``phrase``, ``count`` and ``prefix`` of all phrases of some lengths that occur ``least`` times.
 
-    ``frequent`` has the phrases of ``run`` words that do so. Counting single words adds the
-    number of all words of a language, as the count of the empty phrase.
+    Counting without a bitmap of ``frequent`` runs also gives the number of all words of a
+    language, as the count of the empty phrase.
     """
-    bitmap = documents.sparkSession.sparkContext.broadcast(bitmap_of(frequent)) if frequent else None
+    bitmap = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = PhraseCounter(lengths, run, bitmap.value if bitmap else None)
-        for batch in batches:
-            at = 0
-            for texts in slices(batch["text"], SLICE_BYTES):
-                counter.add(texts, batch["lang"].slice(at, len(texts)))
-                at += len(texts)
-                if len(counter.ids) > TRIE_WORDS:
-                    yield counter.spill()
-                elif counter.trie.entries > TRIE_ENTRIES:
-                    yield counter.spill(TRIE_ENTRIES // 2)
+        counter = PhraseCounter(lengths, run, bitmap.value)
+        for some in read_slices(batches):
+            counter.add(*some)
+            if len(counter.ids) > TRIE_WORDS:
+                yield counter.spill()
+            elif counter.trie.entries > TRIE_ENTRIES:
+                yield counter.spill(TRIE_ENTRIES // 2)
         yield counter.spill()
 
-    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     runs = texts.mapInArrow(count, "prefix long, lang string, phrase string, count long")
     merged = runs.repartition("prefix").groupBy("prefix", "lang", "phrase").agg(F.sum("count").alias("count"))
     return merged.filter((F.col("count") >= least) | (F.col("phrase") == "")).checkpoint()
 
 
-def bitmap_of(phrases: DataFrame) -> np.ndarray:
-    """The bitmap of the phrases' prefixes, put together from parts that are built by tasks."""
-    part_bits = 1 << 15  # fixed by bitmap_construct_agg
-    part = F.floor(F.col("prefix") / part_bits).alias("part")
-    parts = phrases.filter("phrase <> ''").groupBy(part).agg(F.bitmap_construct_agg(F.col("prefix") % part_bits).alias("bits"))
-    bitmap = np.zeros((BITMAP_BITS // part_bits, part_bits // 8), np.uint8)
-    for row in parts.toLocalIterator():
+def frequent_pairs(texts: DataFrame, least: int, words: np.ndarray) -> np.ndarray:
+    """A bitmap that holds, perhaps among others, the places of all pairs of words that occur ``least`` times.
+
+    Tasks send the counts of places only, about two bytes for each.
+    """
+    bitmap = texts.sparkSession.sparkContext.broadcast(words)
+
+    def packed(places: list[np.ndarray]) -> pa.RecordBatch:
+        place, count = np.unique(np.concatenate([np.empty(0, np.int64), *places]), return_counts=True)
+        part, first = np.unique(place // PART_BITS, return_index=True)
+        step = np.diff(place % PART_BITS, prepend=0)
+        step[first] = place[first] % PART_BITS
+        bounds = np.append(first, len(place))
+        columns = [(step, "<u2"), (np.minimum(count, least), "<u4")]
+        cut = ([values[a:b].astype(kind).tobytes() for a, b in zip(bounds, bounds[1:], strict=False)] for values, kind in columns)
+        return pa.RecordBatch.from_arrays([pa.array(part), *(pa.array(x, pa.binary()) for x in cut)], names=["part", "steps", "counts"])
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter, places = PhraseCounter(range(2, 3), 1, bitmap.value), []
+        for some in read_slices(batches):
+            places.append(counter.pairs(*some))
+            if len(counter.ids) > TRIE_WORDS:
+                counter.forget()
+            if sum(map(len, places)) > PLACES_AT_ONCE:
+                yield packed(places)
+                places = []
+        yield packed(places)
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((row["part"], row["steps"], row["counts"]) for batch in batches for row in batch.to_pylist())
+        for part, some in groupby(rows, key=itemgetter(0)):
+            total = np.zeros(PART_BITS, np.int64)
+            for _, steps, counts in some:
+                total[np.cumsum(np.frombuffer(steps, "<u2"), dtype=np.int64)] += np.frombuffer(counts, "<u4")
+            bits = np.packbits(total >= least, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([bits], pa.binary())], names=["part", "bits"])
+
+    sent = texts.mapInArrow(gather, "part long, steps binary, counts binary").repartition("part").sortWithinPartitions("part")
+    return assembled(sent.mapInArrow(add, "part long, bits binary"))
+
+
+def frequent_words(phrases: DataFrame) -> np.ndarray:
+    """The bitmap of the words among ``phrases``."""
+    part = F.floor(F.col("prefix") / PART_BITS).alias("part")
+    return assembled(phrases.filter("phrase <> ''").groupBy(part).agg(F.bitmap_construct_agg(F.col("prefix") % PART_BITS).alias("bits")))
+
+
+def assembled(parts: DataFrame) -> np.ndarray:
+    """A bitmap put together from the parts that tasks have made."""
+    bitmap = np.zeros((BITMAP_BITS // PART_BITS, PART_BITS // 8), np.uint8)
+    for row in parts.collect():  # 4 KB each, BITMAP_BITS in all
         bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
     return bitmap.ravel()
 
@@ -309,12 +382,10 @@ def best(phrases: DataFrame, top: int = TOP) -> DataFrame:
 def collocations(documents: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT, top: int = TOP) -> DataFrame:
     """The best phrases of each language of ``documents`` (``text``, ``lang``)."""
     checkpoint_root(documents.sparkSession)
-    words = phrase_counts(documents, range(1, 2), least)
-    pairs = phrase_counts(documents, range(2, 3), least, 1, words)
-    counts = words.union(pairs)
-    if longest > 2:
-        counts = counts.union(phrase_counts(documents, range(3, longest + 1), least, 2, pairs))
-    return best(scored(counts), top)
+    texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    words = phrase_counts(texts, range(1, 2), least)
+    pairs = frequent_pairs(texts, least, frequent_words(words))
+    return best(scored(words.union(phrase_counts(texts, range(2, longest + 1), least, 2, pairs))), top)
 
 
 def mine_documents(spark: SparkSession, folder: str) -> DataFrame:
