@@ -12,27 +12,27 @@ Numbers are then cast, so ``1.50`` and ``1.5`` decode to the same double.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from barlake.schemas import PRICE_KEYS, TICK_KEYS
 
 UNKNOWN_ROUTE = "UNKNOWN"
-_CORRUPT = "_corrupt_record"
-# Messages are parsed inside an outer object that ends with this key: text
-# behind a message's own object breaks it, where the reader alone would stop.
-_MESSAGE, _END = "message", "_end_of_barlake_message"
+# A message is parsed as the first of two elements of an array, the second of which
+# holds this key: any text beside the message's own object breaks or lengthens the array.
+_END = "_end_of_barlake_message"
 # Text of a value that may have been a number, a boolean, an object or an array.
 _MAYBE_NOT_TEXT = r'^(?:[-+]?[0-9.]|true$|false$|["\[{])'
 _TEXT_SYMBOL = r'"symbol"\s*:\s*"'
+# Bare non-finite numbers, which strict JSON lacks.
+_NON_FINITE = r":\s*[-+]?(?:NaN|Infinity)\b"
 # A bare non-finite number comes back from the text reader in quotes.
 _QUOTED_NON_FINITE = r'^"(NaN|[+-]?Infinity)"$'
 # Spark's JSON writer quotes non-finite doubles; ticks carry them bare.
 _QUOTED_PRICE = r'"(open|high|low|close)":"(NaN|-?Infinity)"'
 
 
-def _text_schema(keys: tuple[str, ...]) -> StructType:
-    message = StructType([StructField(k, StringType()) for k in keys])
-    return StructType([StructField(_MESSAGE, message), StructField(_END, StringType()), StructField(_CORRUPT, StringType())])
+def _text_schema(keys: tuple[str, ...]) -> ArrayType:
+    return ArrayType(StructType([StructField(k, StringType()) for k in (*keys, _END)]))
 
 
 def _to_double(text: Column) -> Column:
@@ -53,24 +53,22 @@ def message_keys(extra_text_keys: tuple[str, ...] = ()) -> tuple[str, ...]:
 
 
 def parse_message_text(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Column:
-    """Message text parsed with every key as text, within an outer object, plus
-    Spark's corrupt-record column; strict JSON except that a bare NaN is a number."""
+    """Message text parsed with every key as text, as the first element of an array that
+    ends with a mark; strict JSON except that a bare NaN is a number."""
     return F.from_json(
-        F.concat(F.lit(f'{{"{_MESSAGE}":'), text, F.lit(f',"{_END}":1}}')),
+        F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]')),
         _text_schema(message_keys(extra_text_keys)),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT, "allowSingleQuotes": "false"},
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false"},
     )
 
 
-def decoded_from_parsed(raw: Column, text: Column, extra_text_keys: tuple[str, ...] = ()) -> Column:
+def decoded_from_parsed(raw: Column, extra_text_keys: tuple[str, ...] = ()) -> Column:
     """Typed tick fields plus ``malformed`` from :func:`parse_message_text`'s result."""
-    malformed = F.coalesce(
-        raw[_MESSAGE].isNull() | raw[_CORRUPT].isNotNull() | (raw[_END] != F.lit("1")) | raw[_END].isNull() | text.isNull(),
-        F.lit(True),
-    )
+    message, end = F.get(raw, 0), F.get(raw, 1)[_END]
+    malformed = ~F.coalesce((F.size(raw) == 2) & message.isNotNull() & (end == F.lit("1")), F.lit(False))
     fields = []
     for k in message_keys(extra_text_keys):
-        v = raw[_MESSAGE][k]
+        v = message[k]
         if k in PRICE_KEYS:
             v = _to_double(v)
         elif k == "volume":
@@ -83,22 +81,24 @@ def decode_message(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Colum
     """Decode message text into a struct of typed tick fields plus ``malformed``.
 
     ``malformed`` is true when the text is null, empty, not valid JSON, not
-    an object, or has anything but blanks after the object. Then every value
+    an object, or has anything but blanks beside the object. Then every value
     field is null. Otherwise missing keys and JSON nulls are null, other keys
     are ignored, and text values are kept exactly.
     """
-    return decoded_from_parsed(parse_message_text(text, extra_text_keys), text, extra_text_keys)
+    return decoded_from_parsed(parse_message_text(text, extra_text_keys), extra_text_keys)
 
 
 def route_symbol(decoded: Column, text: Column) -> Column:
     """Routing folder of a message: its symbol when the message is a JSON
     object whose symbol is non-empty text, else ``UNKNOWN``.
 
-    Decoding turns any value into text, so a symbol that could have been a
-    number, a boolean, an object or an array is looked up in the message.
+    Decoding turns any value into text, so for a symbol that could have been a
+    number, a boolean, an object or an array the message's own value is asked
+    for its type. A message with a key twice has no such value; its text decides.
     """
     sym = decoded["symbol"]
-    is_text = ~sym.rlike(_MAYBE_NOT_TEXT) | text.rlike(_TEXT_SYMBOL)
+    value = F.try_variant_get(F.try_parse_json(F.regexp_replace(text, _NON_FINITE, ":null")), "$.symbol", "variant")
+    is_text = ~sym.rlike(_MAYBE_NOT_TEXT) | F.coalesce(F.schema_of_variant(value) == "STRING", text.rlike(_TEXT_SYMBOL))
     return F.when(~decoded["malformed"] & sym.isNotNull() & (sym != F.lit("")) & is_text, sym).otherwise(
         F.lit(UNKNOWN_ROUTE)
     )

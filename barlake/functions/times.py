@@ -14,6 +14,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 # A date, optionally followed by a time of day, with no offset: read as UTC.
 LOCAL_TIME_TEXT = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?))?$"
+# A date, hour and minute; Spark reads no offset behind them unless there are seconds.
+WITHOUT_SECONDS = r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?![:\d])"
 # A date and time of day followed by ``Z``, ``UTC`` or an offset (``+05:30``, ``+0530``, ``+05``), blanks allowed before it.
 ZONED_TIME_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?\s*(?:(Z|UTC|GMT)|([+-]\d{2})(?::?(\d{2}))?)$"
 
@@ -35,7 +37,7 @@ def parse_instant(text: Column) -> Column:
     date is midnight UTC. Anything else, and impossible dates such as
     February 30, gives null; callers keep the row.
     """
-    t = F.trim(text)
+    t = F.regexp_replace(F.trim(text), WITHOUT_SECONDS, "$1:00")
     time_of_day = F.nullif(F.regexp_extract(t, LOCAL_TIME_TEXT, 2), F.lit(""))
     as_utc = F.concat(
         F.regexp_extract(t, LOCAL_TIME_TEXT, 1),

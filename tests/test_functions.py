@@ -15,6 +15,7 @@ def _decode(spark, texts):
 def test_malformed_bodies_are_flagged(spark):
     texts = ['{"symbol":"QORB","close":', "", "   ", None, "[1, 2]", "123", "null", '{"a": 1} trailing', "{'symbol': 'A'}"]
     texts += ['{"symbol":"A"}{"symbol":"B"}', '{"symbol":"A"} junk}', '{"symbol":"A"},{"symbol":"B"}']
+    texts += ['{"symbol":"A"},"x":2', '{"symbol":"A"},"message":{"symbol":"B"}', '{"symbol":"A"},', ',{"symbol":"A"}', '{"symbol":"A"}]', '[{"symbol":"A"}', "{}{}"]
     assert [d["malformed"] for d in _decode(spark, texts)] == [True] * len(texts)
 
 
@@ -56,6 +57,20 @@ def test_symbols_that_are_not_text_are_no_routes(spark):
     assert routes == ["UNKNOWN"] * 4 + ["123", "true"]
 
 
+def test_only_the_message_s_own_symbol_decides_the_route(spark):
+    texts = ['{"symbol":700,"meta":{"symbol":"x"}}', '{"symb\\u006fl":"77"}', '{"symbol":"77","open":NaN}', '{"symbol":77, "open": -Infinity}']
+    df = spark.createDataFrame([(t,) for t in texts], "payload string")
+    routes = [r.r for r in df.select(route_symbol(decode_message(F.col("payload")), F.col("payload")).alias("r")).collect()]
+    assert routes == ["UNKNOWN", "77", "77", "UNKNOWN"]
+
+
+def test_times_without_seconds(spark):
+    texts = ["2026-03-17 11:45", "2026-03-17T11:45Z", "2026-03-17 11:45-04:00", "2026-03-17T11:45 +0530", "2026-03-17 11:4", "2026-03-17 11:455"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    minutes = [r.m and r.m // 60_000_000 % 1440 for r in df.select(F.unix_micros(parse_instant(F.col("t"))).alias("m")).collect()]
+    assert minutes == [705, 705, 945, 375, None, None]
+
+
 def test_negative_zero_decodes_as_zero(spark):
     decoded = _decode(spark, ['{"open": -0.0}', '{"open": 0}'])
     assert [math.copysign(1, d["open"]) for d in decoded] == [1, 1]
