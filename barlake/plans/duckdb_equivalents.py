@@ -268,3 +268,63 @@ SELECT topic, "partition", count(*) AS records, min("offset") AS first_offset, m
          - (CASE WHEN count(*) FILTER (WHERE value IS NULL) > 0 THEN 1 ELSE 0 END) AS repeated_values
 FROM tick_topic GROUP BY topic, "partition"
 """
+
+_WATCHED = "symbol IN (SELECT symbol FROM watchlist WHERE symbol IS NOT NULL)"
+_BAR_TICKS = f"""
+SELECT * FROM (SELECT symbol, bar_time AS event_timestamp, Open AS open, High AS high, Low AS low, Close AS close,
+                      TRY_CAST(trunc(Volume) AS BIGINT) AS volume
+               FROM bar_history WHERE {_WATCHED})
+WHERE volume IS NOT NULL
+"""
+GOLD_DAILY_OF_HISTORY = _daily(f"SELECT DISTINCT * FROM ({_BAR_TICKS})", _UTC_DATE)
+
+SILVER_COMPACTED = _utc_wall_clock("SELECT * REPLACE (nullif(symbol, '') AS symbol) FROM silver_ticks", "event_timestamp")
+
+SILVER_OF_BOTH_LANDINGS = _utc_wall_clock(
+    _SILVER_FROM_BRONZE.replace(
+        "FROM bronze_ticks", "FROM (SELECT payload FROM bronze_ticks UNION ALL SELECT decode(value) FROM tick_topic)"
+    ),
+    "event_timestamp",
+)
+
+SILVER_RECONCILED = f"""
+SELECT coalesce(s.symbol, p.symbol) AS symbol, coalesce(s.date, p.date) AS date, s.daily_close AS silver_close,
+       s.volume AS silver_volume, p.daily_close AS provider_close, p.volume AS provider_volume,
+       CASE WHEN s.symbol IS NULL THEN 'missing' WHEN p.symbol IS NULL THEN 'extra'
+            WHEN s.daily_close IS NOT DISTINCT FROM p.daily_close AND s.volume IS NOT DISTINCT FROM p.volume THEN 'same'
+            ELSE 'differs' END AS status
+FROM ({_daily(f"SELECT * FROM silver_ticks WHERE {_WATCHED}", _UTC_DATE)}) s
+FULL JOIN ({_daily(_BAR_TICKS, _UTC_DATE)}) p ON s.symbol = p.symbol AND s.date = p.date
+"""
+
+# DuckDB takes isnan for false where a Parquet file's statistics, which leave NaN out, know a greatest value.
+_NOT_FINITE = "CAST({0} AS VARCHAR) IN ('nan', 'inf', '-inf')"
+_PRICE_FAILS = " OR ".join(f"{p} IS NULL OR {_NOT_FINITE.format(p)} OR {p} <= 0" for p in ("open", "high", "low", "close"))
+_RANGE_FAILS = " OR ".join(
+    f"coalesce({a} < {b} AND CAST({a} AS VARCHAR) <> 'nan' AND CAST({b} AS VARCHAR) <> 'nan', false)"
+    for a, b in (("high", "low"), ("open", "low"), ("close", "low"), ("high", "open"), ("high", "close"))
+)
+SILVER_QUARANTINE = f"""
+SELECT * REPLACE (event_timestamp AT TIME ZONE 'UTC' AS event_timestamp) FROM (
+  SELECT *, symbol IS NULL OR symbol = '' AS no_symbol, event_timestamp IS NULL AS no_time,
+         volume IS NULL OR volume < 0 AS bad_volume, {_PRICE_FAILS} AS bad_price, {_RANGE_FAILS} AS bad_range
+  FROM silver_ticks)
+WHERE no_symbol OR no_time OR bad_volume OR bad_price OR bad_range
+"""
+
+GOLD_SYMBOL_RISK = f"""
+SELECT symbol, count(*) AS days, stddev_samp(change) AS volatility, max(fall) AS max_drawdown
+FROM (SELECT symbol, ln(daily_close / lag(daily_close) OVER w) AS change, 1 - daily_close / max(daily_close) OVER w AS fall
+      FROM ({GOLD_DAILY}) WHERE daily_close > 0 AND NOT {_NOT_FINITE.format('daily_close')}
+      WINDOW w AS (PARTITION BY symbol ORDER BY date))
+GROUP BY symbol
+"""
+
+_FIRST_SILVER = _SILVER_FROM_BRONZE.replace("FROM bronze_ticks", "FROM (SELECT * FROM bronze_ticks WHERE ingest_ts < TIMESTAMPTZ '2026-06-10 15:00:00+00')")
+GOLD_DAILY_CHANGES = f"""
+SELECT b.symbol, b.date, CASE WHEN a.date IS NULL THEN 'new' ELSE 'corrected' END AS change, a.daily_close AS old_close,
+       b.daily_close AS new_close, a.volume AS old_volume, b.volume AS new_volume
+FROM ({_daily(_SILVER_FROM_BRONZE, _UTC_DATE)}) b
+LEFT JOIN ({_daily(_FIRST_SILVER, _UTC_DATE)}) a ON a.symbol IS NOT DISTINCT FROM b.symbol AND a.date = b.date
+WHERE a.date IS NULL OR a.daily_close IS DISTINCT FROM b.daily_close OR a.volume IS DISTINCT FROM b.volume
+"""
