@@ -24,6 +24,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from barlake.llm.text import read
+from barlake.session import work_dir
 
 LENGTH = 4096
 END_ID = 1
@@ -32,6 +33,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_BYTES = 32 << 20
 """Bytes of text whose pieces one task packs together: thousands of sequences, of which only the last few can stay unfilled."""
 
+GROUP = "_packed_together"
+
 KNOWN_WORDS = 1_000_000
 """Words whose ids a worker remembers before it starts anew."""
 
@@ -177,15 +180,29 @@ def packed(pieces: DataFrame, text_bytes: int, capacity: int = LENGTH) -> DataFr
     kept = pieces.select(*[F.col(f"`{c}`") for c in columns])
     schema = StructType([*kept.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
     identity = [f"`{c}`" for c in columns if c in ("doc_id", "piece", "length")]
-    group = F.pmod(F.xxhash64(*identity), F.lit(groups)).alias("group")
+    group = F.pmod(F.xxhash64(*identity), F.lit(groups))
 
     def pack(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        table = table.sort_by([(c.strip("`"), "ascending") for c in identity]).drop_columns("group")
+        _loaded.clear()  # a worker that tokenised before needs its words no longer
+        table = table.sort_by([(c.strip("`"), "ascending") for c in identity]).drop_columns(GROUP)
         sequence, place = best_two_fit(table["length"].to_numpy(), capacity)
         first = key[0].as_py() << 32
         return table.append_column("sequence_id", pa.array(sequence + first)).append_column("offset", pa.array(place))
 
-    return kept.withColumn("group", group).groupBy("group").applyInArrow(pack, schema)
+    return kept.withColumn(GROUP, group).groupBy(GROUP).applyInArrow(pack, schema)
+
+
+def packed_apart(pieces: DataFrame, text_bytes: int, capacity: int = LENGTH) -> DataFrame:
+    """Like :func:`packed`, for pieces with much content: these are stored once in the shared work
+    folder, only their lengths are packed, and the places found are joined to them."""
+    spark = pieces.sparkSession
+    path = work_dir(spark, "pieces")
+    names = ("sequence_id", "offset")
+    pieces.drop(*names).withColumn("_row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    stored = spark.read.parquet(path)
+    identity = [c for c in ("doc_id", "piece", "length") if c in stored.columns]
+    places = packed(stored.select("_row", *identity), text_bytes, capacity).select("_row", *names)
+    return stored.join(places, "_row").drop("_row")
 
 
 def text_bytes(documents: DataFrame) -> int:
