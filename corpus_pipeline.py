@@ -44,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences."""
     pieces = packing.tokenized(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE))
-    return packing.packed(pieces, packing.text_bytes(docs))
+    return packing.packed_apart(pieces, packing.text_bytes(docs))
 
 
 STAGES = [
