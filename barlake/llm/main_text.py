@@ -43,10 +43,13 @@ ENDS_PARAGRAPH = BLOCKS - {"td", "caption", "tbody", "thead", "tfoot", "tr"}
 ASIDE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|comments?|replies|disqus|sidebar|side|menu|nav\w*|"
     r"breadcrumbs?|foot(?:er)?|masthead|site-header|topbar|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|popup|modal|"
-    r"complementary|contentinfo|search|pagination|pager|skip-link|widget)(?:$|[\s_-])",
+    r"complementary|contentinfo|search|pagination|pager|skip-link)(?:$|[\s_-])|(?:^|\s)widget(?:$|[\s_-])",
     re.IGNORECASE,
 )
 
+# Names that say what else a page has, such as "has-sidebar" around an article.
+OF_LAYOUT = re.compile(r"(?:^|(?<=\s))(?:no|has|with|without)-\S*", re.IGNORECASE)
+
 SPREAD = 1.0
 LISTED = 0.9
 """Share of a line's text in links from which it counts as a list of links."""
@@ -81,6 +84,11 @@ class Lines(HTMLParser):
         self.seen = self.links = 0
         self.lines = [Line(())]
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Read a malformed declaration as a comment, as browsers do."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ENDS_PARAGRAPH and "p" in self.open and self.open[-1] != "button":
             self.end("p")
@@ -101,7 +109,7 @@ class Lines(HTMLParser):
             heads_page = tag == "header" and not self.articles.intersection(self.sections)
             hidden = any(name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
             labels = tag in LABELS and self.forms.intersection(self.sections)
-            if tag in PASSED_OVER or labels or heads_page or hidden or marks and tag not in ("html", "body", "main", "article") and ASIDE.search(marks):
+            if tag in PASSED_OVER or labels or heads_page or hidden or marks and tag not in ("html", "body", "main", "article") and ASIDE.search(OF_LAYOUT.sub("", marks)):
                 self.skipped_from = len(self.open) - 1
             elif tag in SECTIONS:
                 self.seen += 1
