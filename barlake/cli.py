@@ -41,9 +41,7 @@ def _bronze_folder(spark: SparkSession, path: str, layout: str) -> DataFrame:
         return bronze_io.read_bronze(spark, path)
     if layout == "parquet":
         return spark.read.schema(BRONZE).parquet(path)
-    # One JSON object per message under <path>/bronze/<symbol>/: keep each
-    # object's text as the payload.
-    return spark.read.text(f"{path.rstrip('/')}/bronze/*/*.json", wholetext=True).withColumnRenamed("value", "payload")
+    return bronze_io.read_message_objects(spark, path)
 
 
 def _trigger(once: bool, every: str) -> dict:

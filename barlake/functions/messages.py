@@ -24,7 +24,7 @@ _END = "_end_of_barlake_message"
 _MAYBE_NOT_TEXT = r'^(?:[-+]?[0-9.]|true$|false$|["\[{])'
 _TEXT_SYMBOL = r'"symbol"\s*:\s*"'
 # Bare non-finite numbers, which strict JSON lacks.
-_NON_FINITE = r":\s*[-+]?(?:NaN|Infinity)\b"
+NON_FINITE = r":\s*[-+]?(?:NaN|Infinity)\b"
 # A bare non-finite number comes back from the text reader in quotes.
 _QUOTED_NON_FINITE = r'^"(NaN|[+-]?Infinity)"$'
 # Spark's JSON writer quotes non-finite doubles; ticks carry them bare.
@@ -97,7 +97,7 @@ def route_symbol(decoded: Column, text: Column) -> Column:
     for its type. A message with a key twice has no such value; its text decides.
     """
     sym = decoded["symbol"]
-    value = F.try_variant_get(F.try_parse_json(F.regexp_replace(text, _NON_FINITE, ":null")), "$.symbol", "variant")
+    value = F.try_variant_get(F.try_parse_json(F.regexp_replace(text, NON_FINITE, ":null")), "$.symbol", "variant")
     is_text = ~sym.rlike(_MAYBE_NOT_TEXT) | F.coalesce(F.schema_of_variant(value) == "STRING", text.rlike(_TEXT_SYMBOL))
     return F.when(~decoded["malformed"] & sym.isNotNull() & (sym != F.lit("")) & is_text, sym).otherwise(
         F.lit(UNKNOWN_ROUTE)

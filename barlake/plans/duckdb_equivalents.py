@@ -199,6 +199,12 @@ SELECT symbol, open, high, low, close, volume, event_timestamp FROM (
   FROM silver_ticks WHERE event_timestamp IS NOT NULL) WHERE rn = 1
 """
 
+TOPIC_LATEST_TICKS = LATEST_SILVER_TICK.replace(
+    "FROM silver_ticks",
+    f"""FROM (SELECT nullif(symbol, '') AS symbol, open, high, low, close, volume, {_PARSE_TIME} AS event_timestamp FROM ({_decoded(
+        "(SELECT *, try(decode(value)) AS body FROM tick_topic)", 'body', 'body')}) WHERE ok)""",
+)
+
 BRONZE_COUNTS_BY_ROUTE = """
 SELECT route_symbol, count(*) AS messages, min(ingest_ts) AS first_ingest_ts, max(ingest_ts) AS last_ingest_ts
 FROM bronze_ticks GROUP BY route_symbol
@@ -246,6 +252,7 @@ SILVER_OF_WATCHED = _utc_wall_clock(SILVER_OF_WATCHED, "event_timestamp")
 LATEST_BAR_PER_SYMBOL = _utc_wall_clock(LATEST_BAR_PER_SYMBOL, "bar_time")
 WATCHLIST_COVERAGE = _utc_wall_clock(WATCHLIST_COVERAGE, "latest_bar_time")
 LATEST_SILVER_TICK = _utc_wall_clock(LATEST_SILVER_TICK, "event_timestamp")
+TOPIC_LATEST_TICKS = _utc_wall_clock(TOPIC_LATEST_TICKS, "event_timestamp")
 BRONZE_COUNTS_BY_ROUTE = _utc_wall_clock(BRONZE_COUNTS_BY_ROUTE, "first_ingest_ts", "last_ingest_ts")
 SNAPSHOT_TIME_COLLISIONS = _utc_wall_clock(SNAPSHOT_TIME_COLLISIONS, "event_timestamp")
 SILVER_PREVIEW = _utc_wall_clock(SILVER_PREVIEW, "event_timestamp")

@@ -15,6 +15,7 @@ from barlake.streaming import AVAILABLE_NOW
 from barlake.streaming.feed import folder_publisher, start_latest_bar_feed
 from barlake.streaming.gold import start_daily_stream, start_summary_stream, start_topic_summary_stream
 from barlake.streaming.ingest import start_ingest
+from barlake.streaming.latest import read_latest_ticks, start_latest_ticks
 from barlake.streaming.silver import start_silver_stream
 from tests.fixtures import BRONZE_LINES, LANDED_AT, bronze_rows
 
@@ -212,3 +213,27 @@ def test_daily_stream_in_a_zone_equals_batch(spark, scratch):
     got = sorted(map(str, gold_io.read_daily(spark, f"{scratch}/daily").collect()))
     everything = spark.createDataFrame(_silver_rows() + _late_rows(), SILVER)
     assert got == sorted(map(str, gold_daily(everything, zone="Asia/Tokyo").collect()))
+
+
+def test_only_symbols_that_received_ticks_are_published_with_their_newest(spark, scratch):
+    def message(symbol, minute, close):
+        return json.dumps({"symbol": symbol, "timestamp": f"2026-03-17 10:{minute:02}:00", "close": close})
+
+    source, latest, topic = f"{scratch}/topic", f"{scratch}/latest", f"{scratch}/published"
+    batches = [
+        [message("A", 5, 1.0), message("B", 5, 2.0), message("", 5, 3.0), "{", message("C", 75, 9.0)],
+        [message("A", 4, 7.0), message("A", 4, 7.0)],
+        [message(None, 6, 4.0), message("a", 1, 5.0), message("B", 5, 2.0)],
+        ["{"],
+    ]
+    published = []
+    for i, lines in enumerate(batches):
+        _drop(spark, _topic_rows(lines), TOPIC_RECORD, source, f"f{i}")
+        records = spark.readStream.schema(TOPIC_RECORD).parquet(f"{source}/*")
+        _run(start_latest_ticks(records, latest, folder_publisher(topic, "latest_ticks"), f"{scratch}/ckpt", AVAILABLE_NOW))
+        sent = read_topic_files(spark, topic).where(f"partition = {i}").collect()
+        published.append({(m["symbol"], m["close"]) for m in (json.loads(r.value) for r in sent)})
+    # An older tick makes its symbol's newest go out again; it never replaces it.
+    assert published == [{("A", 1.0), ("B", 2.0), (None, 3.0)}, {("A", 1.0)}, {(None, 4.0), ("a", 5.0), ("B", 2.0)}, set()]
+    table = {(r.symbol, r.close) for r in read_latest_ticks(spark, latest).collect()}
+    assert table == {("A", 1.0), ("B", 2.0), (None, 4.0), ("a", 5.0)}
