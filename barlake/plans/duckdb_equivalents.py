@@ -327,6 +327,16 @@ FROM (SELECT symbol, ln(daily_close / lag(daily_close) OVER w) AS change, 1 - da
 GROUP BY symbol
 """
 
+GOLD_RETURN_CORRELATION = f"""
+WITH r AS (
+  SELECT * FROM (SELECT symbol, date, ln(daily_close / lag(daily_close) OVER (PARTITION BY symbol ORDER BY date)) AS change
+                 FROM ({GOLD_DAILY}) WHERE {_WATCHED} AND daily_close > 0 AND NOT {_NOT_FINITE.format('daily_close')})
+  WHERE change IS NOT NULL)
+SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS days,
+       CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM r a JOIN r b ON a.date = b.date AND a.symbol < b.symbol GROUP BY ALL HAVING count(*) >= 3
+"""
+
 _FIRST_SILVER = _SILVER_FROM_BRONZE.replace("FROM bronze_ticks", "FROM (SELECT * FROM bronze_ticks WHERE ingest_ts < TIMESTAMPTZ '2026-06-10 15:00:00+00')")
 GOLD_DAILY_CHANGES = f"""
 SELECT b.symbol, b.date, CASE WHEN a.date IS NULL THEN 'new' ELSE 'corrected' END AS change, a.daily_close AS old_close,

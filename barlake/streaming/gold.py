@@ -20,6 +20,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from barlake.functions.order import TICK_TIE_BREAK, latest_first_key
@@ -34,6 +35,12 @@ from barlake.streaming import AVAILABLE_NOW, local_state_partitions, start
 
 log = logging.getLogger(__name__)
 
+TICKS = "ticks"
+"""Rows that a day's values come from. Gold daily's files keep it beside its columns, so that a batch can tell how many it added."""
+
+COUNTED = StructType([*GOLD_DAILY.fields, StructField(TICKS, LongType())])
+METRICS = ("changed_days", "late_days", "late_rows")
+
 
 def start_summary_stream(
     silver: DataFrame,
@@ -95,6 +102,7 @@ def daily_state(silver: DataFrame, zone: str | None = None) -> DataFrame:
         F.max("high").alias("daily_high"),
         F.min("low").alias("daily_low"),
         F.max(latest_first_key("event_timestamp", TICK_TIE_BREAK)).alias("_last"),
+        F.count("*").alias(TICKS),
     )
     return days.select(
         "symbol",
@@ -103,14 +111,15 @@ def daily_state(silver: DataFrame, zone: str | None = None) -> DataFrame:
         "daily_high",
         "daily_low",
         F.col("_last.volume").alias("volume"),
+        TICKS,
     )
 
 
 def _read_daily_or_empty(spark: SparkSession, path: str) -> DataFrame:
     try:
-        return gold_io.read_daily(spark, path)
+        return spark.read.schema(COUNTED).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], GOLD_DAILY)
+        return spark.createDataFrame([], COUNTED)
 
 
 # Most distinct dates one micro-batch may touch before the merge stops
@@ -124,11 +133,12 @@ def merge_daily(spark: SparkSession, changed: DataFrame, daily_path: str, days:
     Only the date partitions a change can affect are read and replaced:
     the changed dates, the ``days - 1`` dates after each (whose averages
     move) and the ``days - 1`` dates before those (which the averages read).
-    Returns counts for the batch: ``changed_days`` and ``late_days``
-    (changed days older than the newest day already published).
+    Returns counts for the batch: ``changed_days``, ``late_days`` (changed days
+    older than the newest day already published) and ``late_rows``, the rows that
+    late days gained.
     """
     # The merge reads the changes several times; kept, the stateful stage runs once.
-    changed = changed.select("symbol", "date", "daily_close", "daily_high", "daily_low", "volume").checkpoint(eager=True)
+    changed = changed.select("symbol", "date", "daily_close", "daily_high", "daily_low", "volume", TICKS).checkpoint(eager=True)
     current = _read_daily_or_empty(spark, daily_path)
     newest = current.agg(F.max("date").alias("d")).first()["d"]
     touched = changed.select("date").distinct()
@@ -143,6 +153,14 @@ def merge_daily(spark: SparkSession, changed: DataFrame, daily_path: str, days:
         inputs = targets.select(F.explode(F.sequence(F.date_sub("date", days - 1), "date")).alias("date")).distinct()
         kept = current.join(inputs, "date", "left_semi")
     kept = kept.drop("avg_price_7day")
+    earlier = kept.select(F.col("symbol").alias("_symbol"), F.col("date").alias("_date"), F.col(TICKS).alias("_ticks"))
+    gained = changed.join(earlier, F.col("symbol").eqNullSafe(F.col("_symbol")) & (F.col("date") == F.col("_date")), "left")
+    late = F.col("date") < F.lit(newest)
+    stats = gained.agg(
+        F.count(F.lit(1)).alias("changed_days"),
+        F.count(F.when(late, F.lit(1))).alias("late_days"),
+        F.coalesce(F.sum(F.when(late, F.col(TICKS) - F.coalesce("_ticks", F.lit(0)))), F.lit(0)).alias("late_rows"),
+    ).first()
     kept = kept.join(
         changed.select("symbol", "date"),
         on=[kept["symbol"].eqNullSafe(changed["symbol"]), kept["date"] == changed["date"]],
@@ -153,11 +171,7 @@ def merge_daily(spark: SparkSession, changed: DataFrame, daily_path: str, days:
     # The output folder is also an input: cut the lineage before replacing it.
     refreshed = refreshed.checkpoint(eager=True)
     gold_io.replace_daily_dates(refreshed, daily_path)
-    stats = changed.agg(
-        F.count(F.lit(1)).alias("changed_days"),
-        F.count(F.when(F.col("date") < F.lit(newest), F.lit(1))).alias("late_days"),
-    ).first()
-    return {"changed_days": stats["changed_days"], "late_days": stats["late_days"]}
+    return {name: stats[name] for name in METRICS}
 
 
 def start_daily_stream(
@@ -173,9 +187,9 @@ def start_daily_stream(
     ``zone`` dates the rows in an IANA zone instead of UTC.
 
     With ``metrics_path``, each micro-batch also records how many days it
-    changed and how many of those were older than the newest day already
-    published (days reopened by late rows), one folder per batch so a
-    replayed batch replaces its own record.
+    changed, how many of those were older than the newest day already
+    published, and how many late rows reopened them. Each batch has a folder; one
+    that is repeated after a failure finds its rows counted and keeps its first record.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         # The batch's session carries the query's own settings.
@@ -185,10 +199,9 @@ def start_daily_stream(
         log.info("gold daily batch %s: %s", batch_id, stats)
         if metrics_path is not None:
             record = spark.createDataFrame(
-                [(batch_id, stats["changed_days"], stats["late_days"])],
-                "batch_id long, changed_days long, late_days long",
+                [(batch_id, *stats.values())], f"batch_id long, {', '.join(f'{name} long' for name in METRICS)}"
             )
-            record.write.mode("overwrite").parquet(f"{metrics_path}/batch={batch_id}")
+            record.write.mode("ignore").parquet(f"{metrics_path}/batch={batch_id}")
 
     writer = (
         daily_state(silver, zone)

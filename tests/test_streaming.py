@@ -129,15 +129,16 @@ def test_daily_stream_equals_batch_with_late_rows(spark, scratch):
     _drop(spark, _silver_rows(), SILVER, source, "a")
     metrics = f"{scratch}/metrics"
     _run(start_daily_stream(stream(), f"{scratch}/daily", f"{scratch}/ck", AVAILABLE_NOW, metrics))
-    _drop(spark, _late_rows(), SILVER, source, "b")
+    late = _late_rows() + 2 * _late_rows()[:1]
+    _drop(spark, late, SILVER, source, "b")
     _run(start_daily_stream(stream(), f"{scratch}/daily", f"{scratch}/ck", AVAILABLE_NOW, metrics))
     _run(start_daily_stream(stream(), f"{scratch}/daily", f"{scratch}/ck", AVAILABLE_NOW, metrics))
-    per_batch = {r.batch_id: (r.changed_days, r.late_days) for r in spark.read.parquet(metrics).collect()}
+    per_batch = {r.batch_id: (r.changed_days, r.late_days, r.late_rows) for r in spark.read.parquet(metrics).collect()}
     # The second batch reopens 03-10 for X and adds 03-08 (X) and 03-12 (Y), all older than
     # the newest published day, 03-13.
-    assert per_batch[0] == (4, 0) and per_batch[1] == (3, 3)
+    assert per_batch[0] == (4, 0, 0) and per_batch[1] == (3, 3, len(late))
     got = sorted(map(str, gold_io.read_daily(spark, f"{scratch}/daily").collect()))
-    everything = spark.createDataFrame(_silver_rows() + _late_rows(), SILVER)
+    everything = spark.createDataFrame(_silver_rows() + late, SILVER)
     assert got == sorted(map(str, gold_daily(everything).collect()))
 
 
