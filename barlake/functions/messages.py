@@ -27,6 +27,8 @@ _TEXT_SYMBOL = r'"symbol"\s*:\s*"'
 NON_FINITE = r":\s*[-+]?(?:NaN|Infinity)\b"
 # A bare non-finite number comes back from the text reader in quotes.
 _QUOTED_NON_FINITE = r'^"(NaN|[+-]?Infinity)"$'
+# Bytes of the longest symbol that gets a folder of its own.
+LONGEST_SYMBOL = 80
 # Spark's JSON writer quotes non-finite doubles; ticks carry them bare.
 _QUOTED_PRICE = r'"(open|high|low|close)":"(NaN|-?Infinity)"'
 
@@ -88,9 +90,15 @@ def decode_message(text: Column, extra_text_keys: tuple[str, ...] = ()) -> Colum
     return decoded_from_parsed(parse_message_text(text, extra_text_keys), extra_text_keys)
 
 
+def names_folder(symbol: Column) -> Column:
+    """Whether a symbol can name a folder; a null can. File systems take names of 255 bytes,
+    and of a symbol's bytes each may be written as three, behind the column's name."""
+    return F.coalesce(F.octet_length(symbol) <= LONGEST_SYMBOL, F.lit(True))
+
+
 def route_symbol(decoded: Column, text: Column) -> Column:
     """Routing folder of a message: its symbol when the message is a JSON
-    object whose symbol is non-empty text, else ``UNKNOWN``.
+    object whose symbol is non-empty text that can name a folder, else ``UNKNOWN``.
 
     Decoding turns any value into text, so for a symbol that could have been a
     number, a boolean, an object or an array the message's own value is asked
@@ -99,7 +107,7 @@ def route_symbol(decoded: Column, text: Column) -> Column:
     sym = decoded["symbol"]
     value = F.try_variant_get(F.try_parse_json(F.regexp_replace(text, NON_FINITE, ":null")), "$.symbol", "variant")
     is_text = ~sym.rlike(_MAYBE_NOT_TEXT) | F.coalesce(F.schema_of_variant(value) == "STRING", text.rlike(_TEXT_SYMBOL))
-    return F.when(~decoded["malformed"] & sym.isNotNull() & (sym != F.lit("")) & is_text, sym).otherwise(
+    return F.when(~decoded["malformed"] & sym.isNotNull() & (sym != F.lit("")) & names_folder(sym) & is_text, sym).otherwise(
         F.lit(UNKNOWN_ROUTE)
     )
 

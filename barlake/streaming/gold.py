@@ -68,7 +68,7 @@ def topic_summary(records: DataFrame) -> DataFrame:
     """Per-symbol summary straight from topic records: decode, keep each
     record once (no watermark, so late copies are still recognised), then
     summarise with an empty symbol counted as null."""
-    distinct = distinct_records(tick_records(records, F.col("value").cast("string")))
+    distinct = distinct_records(tick_records(records, F.col("value").cast("string"), any_symbol=True))
     return symbol_summary(distinct.withColumn("symbol", F.nullif(F.col("symbol"), F.lit(""))))
 
 

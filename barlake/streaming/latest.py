@@ -68,7 +68,7 @@ def start_latest_ticks(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ticks = to_silver_rows(tick_records(batch, F.col("value").cast("string")))
+        ticks = to_silver_rows(tick_records(batch, F.col("value").cast("string"), any_symbol=True))
         merge_latest(_read(spark, _copy(path, batch_id - 1)), ticks).write.mode("overwrite").parquet(_copy(path, batch_id))
         publish(silver_as_messages(_read(spark, _copy(path, batch_id)).where(RECEIVED)), batch_id)
 

@@ -1,12 +1,17 @@
 """Jobs whose result depends on the landing clock: checked by their laws."""
 
+import json
 import os
 from collections import Counter
 
 from pyspark.sql import functions as F
 
 from barlake.functions.messages import decode_message, route_symbol
+from barlake.plans.silver import build_silver
+from barlake.sources.bronze import land, read_bronze, read_quarantine, write_bronze
+from barlake.sources.silver import read_silver
 from barlake.sources.tables import read_table
+from barlake.streaming.gold import topic_summary
 from barlake.streaming.ingest import run_ingest_topic_to_bronze, run_topic_offset_range_to_bronze
 from tests.conftest import data_root
 
@@ -38,3 +43,18 @@ def test_offset_range_backfill(spark):
     got = Counter((r.payload, r.route_symbol) for r in run_topic_offset_range_to_bronze(spark, tables).collect())
     assert got == _expected(spark, in_range)
     assert sum(got.values()) == in_range.count() > 0
+
+
+def test_a_symbol_too_long_for_a_folder_stops_no_job(spark, scratch):
+    # Made-up symbols: 80 bytes that are all escaped in folder names, one byte more, and far too many.
+    lines = [json.dumps({"symbol": symbol, "close": 1.0}) for symbol in ("?" * 80, "?" * 81, "Ø" * 300, "A")]
+    records = spark.createDataFrame([(line.encode(),) for line in lines], "value binary")
+    write_bronze(land(records), f"{scratch}/bronze")
+    bronze = read_bronze(spark, f"{scratch}/bronze")
+    assert {r.payload: r.route_symbol for r in bronze.collect()} == dict(zip(lines, ["?" * 80, "UNKNOWN", "UNKNOWN", "A"], strict=True))
+    run = build_silver(bronze, f"{scratch}/silver", f"{scratch}/quarantine")
+    assert (run.bronze_rows, run.rejected_rows) == (4, 2)
+    assert {r.symbol for r in read_silver(spark, f"{scratch}/silver").collect()} == {"?" * 80, "A"}
+    assert {r.payload for r in read_quarantine(spark, f"{scratch}/quarantine").collect()} == set(lines[1:3])
+    summary = topic_summary(records).collect()
+    assert len(summary) == 4
